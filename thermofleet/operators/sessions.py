@@ -275,3 +275,29 @@ def heartbeat_latency_quantiles(heartbeats: DataFrame, verdicts: DataFrame,
                 q.alias("_q")))
     return out.select("node_id", "day", "pings", "answered",
                       F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"))
+
+
+def live_at(requests: DataFrame, stats: DataFrame,
+            timeout: dt.timedelta = dt.timedelta(seconds=30), key: str = "seq") -> DataFrame:
+    """For each request ``(key, node_id, t)``, the node's newest session live at ``t``.
+
+    A session's activities are never more than the timeout apart, so it is live at ``t``
+    exactly when ``connected_at <= t <= last_active + timeout``. The interval join is
+    bucketed by UTC day: each session is listed under the days its live span touches and
+    each request under its own day, so a node's requests meet only the sessions of the
+    same day instead of all of them. Of several live sessions the newest connected_at
+    wins, then the larger session_id. Requests without one are absent.
+    """
+    secs = int(timeout.total_seconds())
+    until = F.col("last_active") + F.make_dt_interval(secs=F.lit(secs))
+    spans = stats.select(
+        "node_id", "session_id", "addr", "connected_at", until.alias("_until"),
+        F.explode(F.sequence(F.to_date("connected_at"), F.to_date(until))).alias("_day"))
+    req = requests.select(key, "node_id", "t", F.to_date("t").alias("_day"))
+    pairs = req.join(spans, ["node_id", "_day"]).filter(
+        (F.col("connected_at") <= F.col("t")) & (F.col("t") <= F.col("_until")))
+    best = (pairs.groupBy(key)
+            .agg(F.max(F.struct("connected_at", "session_id", "addr")).alias("_s")))
+    return best.select(key, F.col("_s.session_id").alias("session_id"),
+                       F.col("_s.addr").alias("addr"),
+                       F.col("_s.connected_at").alias("connected_at"))

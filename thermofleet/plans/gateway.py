@@ -132,17 +132,17 @@ v AS (
 )"""
 
 
-def _with_verdicts(ctes: str, select: str) -> str:
+def with_verdicts(ctes: str, select: str) -> str:
     """A statement over the verdict walk ``v``, with extra CTEs before its SELECT."""
     extra = f",\n{ctes.strip()}" if ctes.strip() else ""
     return f"WITH RECURSIVE {_WALK_CTES.strip()}{extra}\n{select.strip()}\n"
 
 
-SESSION_VERDICTS_SQL = _with_verdicts("", """
+SESSION_VERDICTS_SQL = with_verdicts("", """
 SELECT seq, addr, received_at, verdict, session_id, node_id FROM v
 """)
 
-_STATS_CTE = """
+STATS_CTE = """
 s AS (
     SELECT session_id, any_value(addr) AS addr, any_value(node_id) AS node_id,
            min(received_at) FILTER (WHERE verdict = 'opened') AS connected_at,
@@ -154,27 +154,27 @@ s AS (
     GROUP BY session_id
 )"""
 
-SESSION_STATS_SQL = _with_verdicts(_STATS_CTE.format(upto=""), """
+SESSION_STATS_SQL = with_verdicts(STATS_CTE.format(upto=""), """
 SELECT session_id, addr, node_id, connected_at, last_active,
        (epoch_us(last_active) - epoch_us(connected_at)) / 1e6 AS duration_s,
        msgs_rx, msgs_tx, errors
 FROM s
 """)
 
-VERDICT_COUNTS_DAILY_SQL = _with_verdicts("", """
+VERDICT_COUNTS_DAILY_SQL = with_verdicts("", """
 SELECT addr, CAST(received_at AS DATE) AS day, verdict, count(*) AS rows
 FROM v GROUP BY 1, 2, 3
 """)
 
-PONG_REPLIES_SQL = _with_verdicts("", """
+PONG_REPLIES_SQL = with_verdicts("", """
 SELECT seq AS ping_seq, addr, session_id, received_at AS due_at, ping_id
 FROM v WHERE direction = 'in' AND kind = 'ping' AND verdict = 'accepted'
 """)
 
 _AS_OF = "TIMESTAMPTZ '2025-05-04 18:00:00+00'"
 
-LIVE_SESSIONS_SQL = _with_verdicts(
-    _STATS_CTE.format(upto=f"AND received_at <= {_AS_OF}") + f""",
+LIVE_SESSIONS_SQL = with_verdicts(
+    STATS_CTE.format(upto=f"AND received_at <= {_AS_OF}") + f""",
 live AS (
     SELECT * FROM s
     WHERE connected_at <= {_AS_OF}
@@ -186,7 +186,7 @@ SELECT session_id, node_id, addr, connected_at, last_active, msgs_rx, msgs_tx, e
 FROM live
 """)
 
-MATCH_HEARTBEATS_SQL = _with_verdicts("""
+MATCH_HEARTBEATS_SQL = with_verdicts("""
 p AS (SELECT seq, session_id, received_at FROM v
       WHERE direction = 'in' AND kind = 'ping' AND verdict = 'accepted'),
 q AS (SELECT seq, session_id, received_at FROM v
