@@ -29,7 +29,7 @@ def format_node_id(node_id: Column | str) -> Column:
 
 def mac_hex(mac: Column | str) -> Column:
     """The twelve lower-case hex digits of a well-formed MAC, else null."""
-    text = F.trim(_col(mac), " \t\n\r\f\u000b")
+    text = F.regexp_replace(_col(mac), r"^\s+|\s+$", "")
     ok = text.rlike(MAC_PATTERN)
     return F.when(ok, F.lower(F.regexp_replace(text, "[:-]", "")))
 

@@ -96,3 +96,64 @@ def silent_nodes(raw: DataFrame, config: DataFrame, as_of: dt.datetime,
 def node_label(node_id: str = "node_id", name: str = "node_name"):
     """The node's stored name when not null, else its MAC form."""
     return F.coalesce(F.col(name), format_node_id(node_id))
+
+
+def fleet_overview(raw: DataFrame, config: DataFrame, live: DataFrame, as_of: dt.datetime,
+                   lookback: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+    """Nodes that reported in ``[as_of - lookback, as_of]`` with latest reading, name and
+    their newest live session's counters (``live``: one row per node)."""
+    latest = latest_in_range(raw, config, as_of - lookback, as_of, ordered=False)
+    conn = live.select("node_id", "addr", "msgs_rx", "msgs_tx", "errors",
+                       F.col("last_active").alias("_s_last"), F.lit(True).alias("_live"))
+    out = latest.join(conn, "node_id", "left")
+    active = F.coalesce(F.col("_live"), F.lit(False))
+    return out.select(
+        "node_id", "node_name", "inside_temp", "heater_on", active.alias("active"),
+        "addr", "msgs_rx", "msgs_tx", "errors",
+        F.coalesce(F.col("_s_last"), F.col("received_at")).alias("last_active")
+    ).orderBy("node_id")
+
+
+def node_status(node_ids: DataFrame, raw: DataFrame, config: DataFrame, live: DataFrame,
+                as_of: dt.datetime) -> DataFrame:
+    """One row per requested node, known or not: optional details and connection."""
+    wanted = node_ids.select("node_id").distinct()
+    details = node_details(raw, config, as_of=as_of)
+    conn = live.select("node_id", F.struct(
+        "addr", "msgs_rx", "msgs_tx", "errors", "duration_s").alias("connection"))
+    return (wanted.join(details, "node_id", "left").join(conn, "node_id", "left")
+            .select("node_id", "name", "target_temp", "temp_tolerance", "received_at",
+                    "inside_temp", "heater_on", "connection"))
+
+
+def rfc3339(ts) -> F.Column:
+    """UTC time as RFC 3339 with '+00:00' and 0, 3 or 6 fraction digits, the fewest exact."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    micros = F.pmod(F.unix_micros(c), F.lit(1_000_000))
+    base = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
+    frac = (F.when(micros == 0, F.lit(""))
+            .when(micros % 1000 == 0,
+                  F.concat(F.lit("."), F.lpad((micros / 1000).cast("long").cast("string"), 3, "0")))
+            .otherwise(F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))))
+    return F.when(c.isNotNull(), F.concat(base, frac, F.lit("+00:00")))
+
+
+def status_labels(overview: DataFrame) -> DataFrame:
+    """Display columns of fleet rows: label, heater text, address text, last-active text."""
+    heater = (F.when(F.col("heater_on").isNull(), F.lit("N/A"))
+              .when(F.col("heater_on"), F.lit("ON")).otherwise(F.lit("OFF")))
+    addr = F.when(F.col("active") & F.col("addr").isNotNull(), F.col("addr")).otherwise(F.lit("N/A"))
+    return overview.select("node_id", node_label().alias("label"), heater.alias("heater_label"),
+                           addr.alias("addr_label"),
+                           rfc3339("last_active").alias("last_active_label"))
+
+
+def registry_node_ids(registry: DataFrame, config: DataFrame) -> DataFrame:
+    """Installer-typed MACs parsed into node ids and canonical text, with a config flag."""
+    from thermofleet.functions.ids import mac_to_node_id, normalize_mac
+    parsed = registry.select("entry_id", "mac", mac_to_node_id("mac").alias("node_id"),
+                             normalize_mac("mac").alias("mac_norm"))
+    known = config.select("node_id", F.lit(True).alias("_known"))
+    return parsed.join(known, "node_id", "left").select(
+        "entry_id", "mac", "node_id", "mac_norm",
+        F.coalesce(F.col("_known"), F.lit(False)).alias("configured"))
