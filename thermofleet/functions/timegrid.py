@@ -116,19 +116,36 @@ def _by_grain(grain: Column, build) -> Column:
     return expr
 
 
+def _unit_by(grain: Column) -> Column:
+    """date_trunc unit of a grain column; null for an unknown grain."""
+    return F.when(grain.isin(*GRAINS), F.lower(grain))
+
+
 def bucket_floor_by(ts: Column | str, grain: Column) -> Column:
-    """``bucket_floor`` with the grain taken from a column (null for an unknown grain)."""
-    return _by_grain(grain, lambda g: bucket_floor(ts, g))
+    """``bucket_floor`` with the grain taken from a column (null for an unknown grain).
+
+    One ``date_trunc`` with a per-row unit, so nested uses stay small in generated code.
+    """
+    return F.call_function("date_trunc", _unit_by(grain), _col(ts))
+
+
+def add_bucket_by(ts: Column | str, grain: Column) -> Column:
+    """``ts`` plus one calendar bucket of the grain column (calendar month for Month)."""
+    t = _col(ts)
+    return F.when(grain == F.lit("Month"), t + F.expr("INTERVAL 1 MONTH")).otherwise(
+        t + F.make_dt_interval(secs=nominal_seconds_by(grain)))
 
 
 def bucket_ceil_by(ts: Column | str, grain: Column) -> Column:
     """``bucket_ceil`` with the grain taken from a column."""
-    return _by_grain(grain, lambda g: bucket_ceil(ts, g))
+    return add_bucket_by(bucket_floor_by(ts, grain), grain)
 
 
 def bucket_ceil_compat_by(ts: Column | str, grain: Column) -> Column:
     """``bucket_ceil_compat`` with the grain taken from a column."""
-    return _by_grain(grain, lambda g: bucket_ceil_compat(ts, g))
+    floor = bucket_floor_by(ts, grain)
+    return F.when((grain == F.lit("Month")) & (floor != _col(ts)),
+                  floor + F.expr("INTERVAL 30 DAYS")).otherwise(add_bucket_by(floor, grain))
 
 
 def nominal_seconds_by(grain: Column) -> Column:
