@@ -218,10 +218,10 @@ def _drift_sql() -> str:
     return with_verdicts(_MERGED_CTE.strip() + """,
 sent AS (
     SELECT node_id,
-           arg_max(target_temp, CAST(epoch_us(received_at) AS HUGEINT) * 10000000000 + seq)
-             AS sent_target,
-           arg_max(temp_tolerance, CAST(epoch_us(received_at) AS HUGEINT) * 10000000000 + seq)
-             AS sent_tolerance,
+           arg_max({'v': target_temp}, CAST(epoch_us(received_at) AS HUGEINT) * 10000000000
+                   + seq).v AS sent_target,
+           arg_max({'v': temp_tolerance}, CAST(epoch_us(received_at) AS HUGEINT) * 10000000000
+                   + seq).v AS sent_tolerance,
            max(received_at) AS sent_at
     FROM v
     WHERE direction = 'out' AND kind = 'params' AND verdict = 'sent' AND node_id IS NOT NULL

@@ -182,3 +182,24 @@ LEFT JOIN newest n ON n.node_id = r.node_id
 LEFT JOIN node_config c ON c.node_id = n.node_id
 LEFT JOIN newest_live l ON l.node_id = r.node_id
 """)
+
+FLEET_STATUS_LABELS_SQL = FLEET_OVERVIEW_SQL.rsplit("SELECT n.node_id", 1)[0] + """
+SELECT n.node_id,
+       coalesce(c.name, substr(h, 1, 2) || ':' || substr(h, 3, 2) || ':' || substr(h, 5, 2)
+                || ':' || substr(h, 7, 2) || ':' || substr(h, 9, 2) || ':' || substr(h, 11, 2))
+         AS label,
+       CASE WHEN n.heater_on IS NULL THEN 'N/A' WHEN n.heater_on THEN 'ON' ELSE 'OFF' END
+         AS heater_label,
+       CASE WHEN l.session_id IS NOT NULL THEN l.addr ELSE 'N/A' END AS addr_label,
+       strftime(coalesce(l.last_active, n.received_at), '%Y-%m-%dT%H:%M:%S')
+       || CASE WHEN epoch_us(coalesce(l.last_active, n.received_at)) % 1000000 = 0 THEN ''
+               WHEN epoch_us(coalesce(l.last_active, n.received_at)) % 1000 = 0
+               THEN '.' || lpad(CAST(epoch_us(coalesce(l.last_active, n.received_at))
+                                     % 1000000 // 1000 AS VARCHAR), 3, '0')
+               ELSE '.' || lpad(CAST(epoch_us(coalesce(l.last_active, n.received_at))
+                                     % 1000000 AS VARCHAR), 6, '0') END || '+00:00'
+         AS last_active_label
+FROM (SELECT *, lower(printf('%012x', node_id & 281474976710655)) AS h FROM newest) n
+LEFT JOIN node_config c USING (node_id)
+LEFT JOIN newest_live l ON l.node_id = n.node_id
+"""
