@@ -222,3 +222,42 @@ SELECT seq, addr, received_at,
            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS gap_session_id
 FROM flagged
 """
+
+RECONNECT_GAPS_SQL = with_verdicts(STATS_CTE.format(upto=""), """
+SELECT session_id, node_id, prev_session_id, gap_s FROM (
+    SELECT session_id, node_id,
+           lag(session_id) OVER w AS prev_session_id,
+           (epoch_us(connected_at) - epoch_us(lag(last_active) OVER w)) / 1e6 AS gap_s
+    FROM s WINDOW w AS (PARTITION BY node_id ORDER BY connected_at, session_id)
+) WHERE prev_session_id IS NOT NULL
+""")
+
+CONNECTED_TIME_DAILY_SQL = with_verdicts(STATS_CTE.format(upto="") + """,
+pieces AS (
+    SELECT node_id, CAST(d AS DATE) AS day,
+           greatest(connected_at, CAST(d AS TIMESTAMPTZ)) AS s,
+           least(last_active, CAST(d AS TIMESTAMPTZ) + INTERVAL 1 DAY) AS e,
+           CAST(connected_at AS DATE) = CAST(d AS DATE) AS starts_here
+    FROM (SELECT *, unnest(generate_series(CAST(connected_at AS DATE),
+                                           CAST(last_active AS DATE), INTERVAL 1 DAY)) AS d
+          FROM s)
+),
+ordered AS (
+    SELECT *, max(e) OVER (PARTITION BY node_id, day ORDER BY s, e
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+    FROM pieces
+),
+islands AS (
+    SELECT *, sum(CASE WHEN prev_end IS NULL OR s > prev_end THEN 1 ELSE 0 END)
+                OVER (PARTITION BY node_id, day ORDER BY s, e
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island
+    FROM ordered
+),
+merged AS (
+    SELECT node_id, day, island, (epoch_us(max(e)) - epoch_us(min(s))) / 1e6 AS len_s,
+           bool_or(starts_here) AS starts_here
+    FROM islands GROUP BY 1, 2, 3
+)""", """
+SELECT node_id, day, sum(len_s) AS connected_s FROM merged
+GROUP BY 1, 2 HAVING sum(len_s) > 0 OR bool_or(starts_here)
+""")

@@ -97,16 +97,27 @@ def append_partitioned(df: DataFrame, table_root: str, batch: str) -> str:
     return path
 
 
-def read_appended(spark: SparkSession, table_root: str, schema) -> DataFrame:
+def read_appended(spark: SparkSession, table_root: str, schema, with_batch: bool = False
+                  ) -> DataFrame:
     """All batches appended under ``table_root`` (empty when none).
 
     Spark commits a write by moving its files out of ``_temporary``, and listing skips
     ``_``-prefixed paths, so a batch whose write never committed contributes nothing.
+    With ``with_batch`` the batch number is kept as column ``batch``.
     """
+    cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
     if not any(n.startswith("batch=") for n in list_children(spark, table_root)):
-        return spark.createDataFrame([], schema)
-    return (spark.read.option("basePath", table_root).parquet(f"{table_root.rstrip('/')}/batch=*")
-            .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn("batch", F.lit(None).cast("long")) if with_batch else empty
+    from pyspark.sql import types as T
+    names = [f.name for f in schema.fields]
+    declared = T.StructType(list(schema.fields) + (
+        [] if "batch" in names else [T.StructField("batch", T.LongType())]))
+    df = (spark.read.schema(declared).option("basePath", table_root)
+          .parquet(f"{table_root.rstrip('/')}/batch=*"))
+    if with_batch:
+        cols.append(F.col("batch").cast("long").alias("batch"))
+    return df.select(*cols)
 
 
 def with_reason(df: DataFrame, reason) -> DataFrame:
