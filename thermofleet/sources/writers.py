@@ -103,20 +103,21 @@ def read_appended(spark: SparkSession, table_root: str, schema, with_batch: bool
 
     Spark commits a write by moving its files out of ``_temporary``, and listing skips
     ``_``-prefixed paths, so a batch whose write never committed contributes nothing.
-    With ``with_batch`` the batch number is kept as column ``batch``.
+    With ``with_batch`` the batch name is kept as string column ``batch``; zero-padded
+    batch numbers therefore sort in commit order.
     """
     cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
     if not any(n.startswith("batch=") for n in list_children(spark, table_root)):
         empty = spark.createDataFrame([], schema)
-        return empty.withColumn("batch", F.lit(None).cast("long")) if with_batch else empty
+        return empty.withColumn("batch", F.lit(None).cast("string")) if with_batch else empty
     from pyspark.sql import types as T
     names = [f.name for f in schema.fields]
     declared = T.StructType(list(schema.fields) + (
-        [] if "batch" in names else [T.StructField("batch", T.LongType())]))
+        [] if "batch" in names else [T.StructField("batch", T.StringType())]))
     df = (spark.read.schema(declared).option("basePath", table_root)
           .parquet(f"{table_root.rstrip('/')}/batch=*"))
     if with_batch:
-        cols.append(F.col("batch").cast("long").alias("batch"))
+        cols.append(F.col("batch"))
     return df.select(*cols)
 
 
