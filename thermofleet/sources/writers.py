@@ -33,6 +33,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty flag file at ``path``."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` completed (it left a ``_SUCCESS`` marker)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
