@@ -93,14 +93,28 @@ event_rows = st.lists(st.one_of(
 
 
 @SETTINGS
-@given(event_rows)
-def test_hysteresis_matches_replay(spark, rows):
+@given(event_rows, st.integers(1, 6))
+def test_hysteresis_matches_replay(spark, rows, chunk):
     df = events(spark, [(i + 1, 1, T0 + dt.timedelta(seconds=i), k, v, a, b)
                         for i, (k, v, a, b) in enumerate(rows)])
-    got = [r.heater_on for r in K.hysteresis_state(df).orderBy("event_seq").collect()]
+    got = [r.heater_on for r in K.hysteresis_state(df, seq_chunk=chunk)
+           .orderBy("event_seq").collect()]
     assert got == replay(rows)
 
 
+def test_chunked_scans_equal_whole_scans(spark, data_dir):
+    from thermofleet.sources.tables import read_table
+    ev = read_table(spark, f"{data_dir}/sf0.001", "controller_events")
+    whole = K.hysteresis_state(ev)
+    small = K.hysteresis_state(ev, seq_chunk=5)
+    for fn in (K.state_transitions, K.expected_device_reports, K.heater_on_time_daily):
+        a = sorted(tuple(r) for r in fn(whole).collect())
+        b = sorted(tuple(r) for r in fn(small, seq_chunk=5).collect())
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            assert all((u == v) or (u != u and v != v) for u, v in zip(x, y))
+
+
 patch_rows = st.lists(st.tuples(st.integers(1, 4),
                                 st.one_of(st.none(), st.sampled_from(["", "a", " B "])),
                                 st.one_of(st.none(), st.integers(0, 40).map(float)),

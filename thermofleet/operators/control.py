@@ -11,7 +11,8 @@ No Python runs here. Each event is one of four functions of the previous state:
 (below only), set off (above only), toggle (below and above, possible only when a
 negative tolerance makes lo > hi) or hold. Composing them, the state after an event is
 the value of the last set, XOR the parity of toggles since it, false when there was no
-set. Both are running window aggregates per node in event order.
+set. Both are running aggregates per node in event order, scanned in chunks of
+consecutive event numbers (``operators.scans``) so a busy node spreads over many tasks.
 
 Spark orders NaN above every number, so each comparison guards ``isnan`` explicitly.
 """
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from thermofleet.functions.timegrid import partition_date, seconds_between
 from thermofleet.operators.configuration import (
     DEFAULT_TARGET, DEFAULT_TOLERANCE, thresholds)
+from thermofleet.operators.scans import cut, neighbour, running
 
 DEFAULT_LO = DEFAULT_TARGET - DEFAULT_TOLERANCE
 DEFAULT_HI = DEFAULT_TARGET + DEFAULT_TOLERANCE
@@ -43,44 +45,55 @@ def strictly_above(x, bound):
     return F.coalesce(~F.isnan(x) & ~F.isnan(bound) & (x > bound), F.lit(False))
 
 
-def hysteresis_state(events: DataFrame) -> DataFrame:
+# Events are scanned in chunks of this many consecutive event_seq values per node, so a
+# node with a large share of all events is spread over many tasks.
+SEQ_CHUNK = 1 << 20
+
+
+def _chunked(events: DataFrame, seq_chunk: int) -> DataFrame:
+    return events.withColumn("_chunk", F.floor(F.col("event_seq") / F.lit(seq_chunk)))
+
+
+def hysteresis_state(events: DataFrame, seq_chunk: int = SEQ_CHUNK) -> DataFrame:
     """Every controller event with lo, hi, current temperature and the state after it."""
-    w = (Window.partitionBy("node_id").orderBy("event_seq")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ev = _chunked(events, seq_chunk)
     is_params = ((F.col("kind") == "params") & F.col("target_temp").isNotNull()
                  & F.col("temp_tolerance").isNotNull())
     lo_set, hi_set = thresholds("target_temp", "temp_tolerance")
-    carried = events.select(
-        "event_seq", "node_id", "event_at", "kind",
-        F.coalesce(F.last(F.when(is_params, lo_set), ignorenulls=True).over(w),
-                   _f32(DEFAULT_LO)).alias("lo"),
-        F.coalesce(F.last(F.when(is_params, hi_set), ignorenulls=True).over(w),
-                   _f32(DEFAULT_HI)).alias("hi"),
-        F.last(F.when(F.col("kind") == "temp", F.col("temp")), ignorenulls=True).over(w)
-        .alias("current_temp"))
+    carried = running(ev, "node_id", "_chunk", ["event_seq"], lasts={
+        "_lo": F.when(is_params, lo_set), "_hi": F.when(is_params, hi_set),
+        "current_temp": F.when(F.col("kind") == "temp", F.col("temp"))})
+    carried = cut(carried).select(
+        "event_seq", "node_id", "event_at", "kind", "_chunk", "current_temp",
+        F.coalesce(F.col("_lo"), _f32(DEFAULT_LO)).alias("lo"),
+        F.coalesce(F.col("_hi"), _f32(DEFAULT_HI)).alias("hi"))
     below = strictly_below(F.col("current_temp"), F.col("lo"))
     above = strictly_above(F.col("current_temp"), F.col("hi"))
     moves = carried.select(
-        "*",
-        (below & above).cast("int").alias("_toggle"),
+        "*", (below & above).cast("int").alias("_toggle"),
         F.when(below & ~above, F.lit(True)).when(above & ~below, F.lit(False)).alias("_set"))
-    toggles = F.sum("_toggle").over(w)
-    scanned = moves.select(
-        "*", toggles.alias("_toggles"),
-        F.last(F.when(F.col("_set").isNotNull(), F.struct(toggles.alias("t"),
-                                                          F.col("_set").alias("v"))),
-               ignorenulls=True).over(w).alias("_last_set"))
+    counted = cut(running(moves, "node_id", "_chunk", ["event_seq"],
+                          sums={"_toggles": F.col("_toggle")}))
+    scanned = running(counted, "node_id", "_chunk", ["event_seq"], lasts={
+        "_last_set": F.when(F.col("_set").isNotNull(),
+                            F.struct(F.col("_toggles").alias("t"), F.col("_set").alias("v")))})
     parity = ((F.col("_toggles") - F.coalesce(F.col("_last_set.t"), F.lit(0))) % 2) == 1
     state = F.coalesce(F.col("_last_set.v"), F.lit(False)) != parity
     return scanned.select("event_seq", "node_id", "event_at", "lo", "hi", "current_temp",
                           state.alias("heater_on"), "kind")
 
 
-def state_transitions(states: DataFrame) -> DataFrame:
+def _with_before(states: DataFrame, seq_chunk: int) -> DataFrame:
+    """States with ``_before``: the node's state before each event (off at its first)."""
+    prev = neighbour(_chunked(states, seq_chunk), "node_id", "_chunk", ["event_seq"],
+                     ["heater_on"], "previous", "_p_")
+    return prev.select("*", F.coalesce(F.col("_p_heater_on"), F.lit(False)).alias("_before"),
+                       (~F.col("_p_exists")).alias("_first"))
+
+
+def state_transitions(states: DataFrame, seq_chunk: int = SEQ_CHUNK) -> DataFrame:
     """Events where the demanded state changes (off before a node's first event)."""
-    w = Window.partitionBy("node_id").orderBy("event_seq")
-    before = F.lag("heater_on", 1, False).over(w)
-    return (states.withColumn("_before", before)
+    return (_with_before(states, seq_chunk)
             .filter(F.col("heater_on") != F.col("_before"))
             .select("event_seq", "node_id", "event_at", "heater_on",
                     F.col("current_temp").alias("temp"),
@@ -89,16 +102,13 @@ def state_transitions(states: DataFrame) -> DataFrame:
                     F.col("kind").alias("cause")))
 
 
-def expected_device_reports(states: DataFrame) -> DataFrame:
+def expected_device_reports(states: DataFrame, seq_chunk: int = SEQ_CHUNK) -> DataFrame:
     """The telemetry a device sends: a boot report, one per reading, one per switch.
 
     A reading reports the state from before its own decision, so it sorts before the
     switch it causes (report_no 0, then 1).
     """
-    w = Window.partitionBy("node_id").orderBy("event_seq")
-    before = F.lag("heater_on", 1, False).over(w)
-    first = F.row_number().over(w) == 1
-    s = states.select("*", before.alias("_before"), first.alias("_first"))
+    s = _with_before(states, seq_chunk)
     boot = s.filter("_first").select(
         "event_seq", F.lit(-1).alias("report_no"), "node_id", "event_at",
         F.lit(None).cast("float").alias("inside_temp"), F.lit(False).alias("heater_on"))
@@ -111,15 +121,16 @@ def expected_device_reports(states: DataFrame) -> DataFrame:
     return boot.unionByName(readings).unionByName(switches)
 
 
-def heater_on_time_daily(states: DataFrame) -> DataFrame:
+def heater_on_time_daily(states: DataFrame, seq_chunk: int = SEQ_CHUNK) -> DataFrame:
     """Seconds on and seconds covered per node and UTC day, from the replayed state.
 
     Each state holds from its event until the node's next event; the last event covers
     nothing. Intervals are split at midnight by exploding the days they touch.
     """
-    w = Window.partitionBy("node_id").orderBy("event_seq")
-    spans = states.select("node_id", "heater_on", F.col("event_at").alias("s"),
-                          F.lead("event_at").over(w).alias("e"))
+    nxt = neighbour(_chunked(states, seq_chunk), "node_id", "_chunk", ["event_seq"],
+                    ["event_at"], "next", "_n_")
+    spans = nxt.select("node_id", "heater_on", F.col("event_at").alias("s"),
+                       F.col("_n_event_at").alias("e"))
     spans = spans.filter(F.col("e").isNotNull() & (F.col("e") > F.col("s")))
     days = F.explode(F.sequence(F.to_date("s"), F.to_date("e"))).alias("day")
     pieces = spans.select("node_id", "heater_on", "s", "e", days)

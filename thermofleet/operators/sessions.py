@@ -1,10 +1,11 @@
 """Gateway sessions rebuilt from the landed message log.
 
-``session_verdicts`` runs the per-address rules of ``gateway_rules``: the log is
-hash-partitioned by address and sorted by ``(addr, received_at, seq)`` inside each
-partition, and ``mapInPandas`` walks each partition's Arrow batches in order, carrying
-the open-session state across batch boundaries. No address is ever gathered into one
-pandas frame, so memory stays bounded however much traffic an address carries.
+``session_verdicts`` runs the per-address rules of ``gateway_rules``. Each address's log
+is first cut into epochs at rows where no session can be open (``session_epochs``);
+the log is hash-partitioned by ``(addr, epoch)`` and sorted inside each partition, and
+``mapInPandas`` walks each partition's Arrow batches in order, carrying the session state
+across batch boundaries. No address is gathered into one pandas frame, and a busy
+address whose traffic pauses spreads over many tasks.
 
 Everything downstream (counters, live sessions, heartbeats, journal, daily counts) is
 plain DataFrame work over the verdict rows.
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 
 from thermofleet.functions.timegrid import partition_date, seconds_between
 from thermofleet.operators import gateway_rules as G
+from thermofleet.operators.scans import cut, neighbour, running
 
 # Nonces are unsigned 64-bit; shifting by 2**63 gives a signed key with the same order.
 NONCE_SHIFT = 9223372036854775808
@@ -52,6 +54,7 @@ def _walk_partitions(schema_names):
             sessions = np.empty(n, dtype=object)
             nodes = np.empty(n, dtype=object)
             addr = pdf["addr"].to_numpy()
+            epoch = pdf["_epoch"].to_numpy()
             t_us = pdf["_t_us"].to_numpy()
             seq = pdf["seq"].to_numpy()
             inbound = pdf["_inbound"].to_numpy()
@@ -63,8 +66,8 @@ def _walk_partitions(schema_names):
             has_sender = pdf["_has_sender"].to_numpy()
             sender = pdf["_sender"].to_numpy()
             for i in range(n):
-                if addr[i] != current_addr:
-                    current_addr = addr[i]
+                if (addr[i], epoch[i]) != current_addr:
+                    current_addr = (addr[i], epoch[i])
                     state = G.AddressState()
                 k = kind[i]
                 verdicts[i] = state.step(
@@ -105,7 +108,9 @@ def session_verdicts(messages: DataFrame, keep=None) -> DataFrame:
         F.col("sender_id").isNotNull().alias("_has_sender"),
         F.coalesce(F.col("sender_id"), F.lit(0).cast("long")).alias("_sender"),
     )
-    ordered = prepared.repartition("addr").sortWithinPartitions("addr", "_t_us", "seq")
+    epochs = session_epochs(prepared)
+    ordered = (epochs.repartition("addr", "_epoch")
+               .sortWithinPartitions("addr", "_epoch", "_t_us", "seq"))
     in_fields = {f.name: f for f in messages.schema.fields}
     schema = T.StructType([in_fields[c] for c in keep] + VERDICT_FIELDS)
     return ordered.mapInPandas(_walk_partitions(keep), schema)
@@ -157,19 +162,46 @@ def newest_live_session(verdicts: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def sessionize_gap(messages: DataFrame, timeout: dt.timedelta = dt.timedelta(seconds=30)
                    ) -> DataFrame:
-    """Split accepted inbound traffic into sessions on silences over ``timeout``."""
-    used = messages.filter((F.col("direction") == "in") & F.col("valid")
-                           & F.col("kind").isin("telemetry", "ping"))
-    w = Window.partitionBy("addr").orderBy("received_at", "seq")
-    prev = F.lag("received_at").over(w)
-    starts = used.withColumn(
-        "_start", prev.isNull() | (seconds_between("received_at", prev) > timeout.total_seconds()))
-    run = Window.partitionBy("addr").orderBy("received_at", "seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return starts.select(
-        "seq", "addr", "received_at",
-        F.last(F.when(F.col("_start"), F.col("seq")), ignorenulls=True).over(run)
-        .alias("gap_session_id"))
+    """Split accepted inbound traffic into sessions on silences over ``timeout``.
+
+    Scanned per address in UTC-day chunks (``operators.scans``), so a busy address
+    spreads over many tasks.
+    """
+    used = (messages.filter((F.col("direction") == "in") & F.col("valid")
+                            & F.col("kind").isin("telemetry", "ping"))
+            .select("seq", "addr", "received_at", F.to_date("received_at").alias("_day")))
+    order = ["received_at", "seq"]
+    prev = cut(neighbour(used, "addr", "_day", order, ["received_at"], "previous", "_p_"))
+    starts = prev.withColumn(
+        "_start", ~F.col("_p_exists")
+        | (seconds_between("received_at", "_p_received_at") > timeout.total_seconds()))
+    labelled = running(starts, "addr", "_day", order,
+                       lasts={"gap_session_id": F.when(F.col("_start"), F.col("seq"))})
+    return labelled.select("seq", "addr", "received_at", "gap_session_id")
+
+
+def session_epochs(prepared: DataFrame) -> DataFrame:
+    """Number each address's rows into epochs that start with no session open.
+
+    Only a valid, decodable inbound row (a handshake, or a frame over 9 bytes) can open or
+    refresh a session. A row more than 30 s after the last such row of its address finds
+    any session expired, so the walk can restart there with empty state: ``_epoch``
+    counts those rows. Scanned in UTC-day chunks, so no address sits in one task.
+    """
+    order = ["_t_us", "seq"]
+    can_activate = (F.col("_inbound") & F.col("_valid") & F.col("_kind").isNotNull()
+                    & ((F.col("_frame_len") > G.SHORT_FRAME_BYTES)
+                       | (F.col("_kind") == "handshake")))
+    rows = prepared.withColumn("_day", F.to_date("received_at"))
+    last = cut(running(rows, "addr", "_day", order,
+                       lasts={"_act_t": F.when(can_activate, F.col("_t_us"))}))
+    prev = cut(neighbour(last, "addr", "_day", order, ["_act_t"], "previous", "_p_"))
+    fresh = (F.col("_p__act_t").isNull()
+             | (F.col("_t_us") - F.col("_p__act_t") > G.SESSION_TIMEOUT_US))
+    flagged = prev.withColumn("_fresh", fresh.cast("int")).drop("_act_t", "_p__act_t",
+                                                                 "_p_exists")
+    return running(flagged, "addr", "_day", order, sums={"_epoch": F.col("_fresh")}).drop(
+        "_fresh", "_day")
 
 
 def pong_replies(verdicts: DataFrame) -> DataFrame:
