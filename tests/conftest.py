@@ -11,11 +11,10 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from thermofleet.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from thermofleet.session import build_session
     session = build_session(master="local[*]", shuffle_partitions=8, app_name="thermofleet-tests")
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None)

@@ -175,7 +175,10 @@ def test_partial_upserts(spark):
 
 
 def session_log(spark, pong_delay_s: float = 1.0):
-    """One address, node 7: the session walk-through (times in seconds from 2024-01-01)."""
+    """One address, node 7: the session walk-through (times in seconds from 2024-01-01).
+
+    The gateway traffic, including the invalid and replayed frames, is made up for the test.
+    """
     t0 = ts(2024, 1, 1)
 
     def at(s):
@@ -248,6 +251,7 @@ def test_negative_tolerance_toggles(spark):
 
 
 def test_ids_and_binary_columns(spark):
+    # MAC addresses, sensor words and frames below are made up for the test.
     df = spark.createDataFrame([(42, " AA-BB-CC-DD-EE-FF\t")], "n long, mac string")
     row = df.select(format_node_id("n").alias("f"), mac_to_node_id("mac").alias("id"),
                     normalize_mac("mac").alias("m")).collect()[0]

@@ -106,3 +106,23 @@ def heating_rate_fit(readings: DataFrame, min_gap_s: float = 10.0, max_gap_s: fl
                 F.avg(F.when(~F.col("heater_on"), F.col("rate"))).alias("a"),
                 F.avg(F.when(F.col("heater_on"), F.col("rate"))).alias("_on_mean")))
     return fit.select("node_id", "n_off", "n_on", "a", (F.col("_on_mean") - F.col("a")).alias("b"))
+
+
+# Values a temperature sensor reports when it is not measuring: 85.0 °C is the power-on
+# reset value of the scratchpad, -127.0 °C the reading of a disconnected sensor.
+FAULT_VALUES = (85.0, -127.0)
+
+
+def fault_readings_daily(raw: DataFrame) -> DataFrame:
+    """Per node and UTC day: readings, readings at a sensor fault value, their share, and
+    the first and last fault of the day."""
+    per = _by_node_day(raw)
+    fault = F.col("inside_temp").isin(*[F.lit(v).cast("float") for v in FAULT_VALUES])
+    out = (per.groupBy("node_id", "day")
+           .agg(F.count(F.lit(1)).alias("readings"),
+                F.count_if(fault).alias("faults"),
+                F.min(F.when(fault, F.col("received_at"))).alias("first_fault"),
+                F.max(F.when(fault, F.col("received_at"))).alias("last_fault")))
+    return out.select("node_id", "day", "readings", "faults",
+                      (F.col("faults") / F.col("readings")).alias("fault_share"),
+                      "first_fault", "last_fault")

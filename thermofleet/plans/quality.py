@@ -68,3 +68,20 @@ SELECT node_id, count(*) FILTER (WHERE NOT heater_on) AS n_off,
        avg(rate) FILTER (WHERE heater_on) - avg(rate) FILTER (WHERE NOT heater_on) AS b
 FROM q GROUP BY 1
 """
+
+
+def fault_readings_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Per node and day: how many readings were sensor fault values, and when."""
+    return Q.fault_readings_daily(read_table(spark, location, "telemetry_raw"))
+
+
+FAULT_READINGS_DAILY_SQL = """
+WITH r AS (SELECT DISTINCT node_id, received_at, inside_temp FROM telemetry_raw),
+f AS (SELECT *, inside_temp IN (CAST(85.0 AS FLOAT), CAST(-127.0 AS FLOAT)) AS fault FROM r)
+SELECT node_id, CAST(received_at AS DATE) AS day, count(*) AS readings,
+       count(*) FILTER (WHERE fault) AS faults,
+       count(*) FILTER (WHERE fault) / count(*) AS fault_share,
+       min(received_at) FILTER (WHERE fault) AS first_fault,
+       max(received_at) FILTER (WHERE fault) AS last_fault
+FROM f GROUP BY 1, 2
+"""

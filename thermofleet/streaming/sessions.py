@@ -1,13 +1,13 @@
 """Session tracking over a message stream, with the same rules as the batch verdicts.
 
 Rows of an address can land hours after their ``received_at`` and in any order, so each
-address keeps its not-yet-judged rows in state. Once the event-time watermark passes a
-row, no earlier row of that address can still arrive, and rows are judged in
+address keeps its not-yet-classified rows in state. Once the event-time watermark passes a
+row, no earlier row of that address can still arrive, and rows are classified in
 ``(received_at, seq)`` order by ``gateway_rules.AddressState.step``, the function the
 batch job uses. A session is emitted once, when it ends: when a later row finds it
 silent for more than 30 s, or when the watermark passes its last activity plus 30 s.
 
-``mode='sessions'`` emits finished sessions; ``mode='messages'`` emits every judged
+``mode='sessions'`` emits finished sessions; ``mode='messages'`` emits every classified
 inbound message with its verdict, for ingest. Group state is held by
 ``applyInPandasWithState`` with an event-time timeout, so it survives restarts from the
 checkpoint.
@@ -76,7 +76,7 @@ def _ts(us: int):
 
 
 class _Tracker:
-    """An address's open session, its counters and its judged output rows."""
+    """An address's open session, its counters and its classified output rows."""
 
     def __init__(self, addr: str, saved: dict | None):
         self.addr = addr
@@ -108,7 +108,7 @@ class _Tracker:
         r.node_id = None
         r.highest_nonce = None
 
-    def judge(self, row: list, emit_messages: bool) -> None:
+    def classify(self, row: list, emit_messages: bool) -> None:
         t, seq, inbound, kind, flen, has_n, key, valid, sender, temp, heater = row
         r = self.rules
         if r.session_id is not None and t - r.last_active > G.SESSION_TIMEOUT_US:
@@ -171,7 +171,7 @@ def track_sessions(mode: str = "sessions"):
         pending = [r for r in pending if r[0] >= watermark_us]
         for row in ready:
             sender = int(row[8]) if row[8] is not None else None
-            tracker.judge([int(row[0]), int(row[1]), bool(row[2]), row[3], int(row[4]),
+            tracker.classify([int(row[0]), int(row[1]), bool(row[2]), row[3], int(row[4]),
                            bool(row[5]), int(row[6]), bool(row[7]), sender, row[9], row[10]],
                           emit_messages)
         tracker.expire_at(watermark_us)
