@@ -5,9 +5,10 @@ dropped with the watermark, minutes are tumbling windows, and hours are windows
 minutes' event time, so each hour is emitted once, when final.
 
 ``RollupStore`` keeps stored rollups of all five grains current as readings stream in,
-late rows included. Each micro-batch stores its new readings, then recomputes whole
-every day, week and month its rows touched, for all nodes, from the stored readings,
-and writes those buckets as a new version. A reader takes each bucket from its newest
+late rows included. Each micro-batch stores its new readings, then recomputes whole,
+for all nodes, every day its rows touched (from the stored readings of those days) and
+every week and month they touched (from the stored day rows), and writes those buckets
+as a new version. A reader takes each bucket from its newest
 version, so a late row updates its bucket and never adds a second one, and a repeat
 changes nothing. Nothing is ever overwritten.
 """
@@ -69,10 +70,15 @@ class RollupStore:
         self.root = root.rstrip("/")
         self.base = base if base is not None else spark.createDataFrame([], schemas.READINGS)
 
-    def readings(self) -> DataFrame:
-        """Stored readings: the base snapshot plus every appended batch."""
+    def readings(self, days: DataFrame | None = None) -> DataFrame:
+        """Stored readings: the base snapshot plus every appended batch.
+
+        With ``days`` (column ``partition_date``), only those days; the store is
+        partitioned by the exact receive date, so the semi-join prunes partitions.
+        """
         appended = writers.read_appended(self.spark, f"{self.root}/readings", schemas.READINGS)
-        return self.base.select(*schemas.READINGS.fieldNames()).unionByName(appended)
+        out = self.base.select(*schemas.READINGS.fieldNames()).unionByName(appended)
+        return out if days is None else out.join(days, "partition_date", "left_semi")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch's new readings and rewrite the buckets of every period it touched.
@@ -86,33 +92,36 @@ class RollupStore:
         rows = rows.select(*schemas.READINGS.fieldNames())
         tag = f"{batch_id:08d}"
         candidates = rows.select(F.lit(0).cast("long").alias("seq"), *I.READING_COLUMNS)
-        kept, _ = I.pick_new_readings(candidates, self.readings())
+        days = rows.select(F.to_date("received_at").alias("partition_date")).distinct()
+        kept, _ = I.pick_new_readings(candidates, self.readings(days))
         kept = kept.select("node_id", "received_at",
                            F.to_date("received_at").alias("partition_date"),
                            "inside_temp", "heater_on")
         writers.append_partitioned(kept, f"{self.root}/readings", tag)
-        days = rows.select(F.to_date("received_at").alias("partition_date")).distinct()
-        day_rows = self.readings().join(days, "partition_date", "left_semi")
+        day_rows = self.readings(days)
         minutes = R.rollup_minute(day_rows, collapse_repeats=False)
         fine = [_as_rows(minutes, "Minute"), _as_rows(R.rollup_from_minutes(minutes, "Hour"),
                                                       "Hour"),
                 _as_rows(_with_sums(minutes, "Day"), "Day")]
         writers.write_once(_union(fine), f"{self.root}/rollups/batch={tag}0")
-        stored_days = self._newest("day")
         weeks = days.select(F.date_trunc("week", "partition_date").alias("_p")).distinct()
         months = days.select(F.date_trunc("month", "partition_date").alias("_p")).distinct()
         coarse = []
         for g, periods in (("Week", weeks), ("Month", months)):
-            mine = (stored_days.withColumn("_p", bucket_floor("bucket", g))
-                    .join(periods, "_p", "left_semi"))
-            coarse.append(_compose_days(mine, g))
+            coarse.append(_compose_days(self._newest("day", g, periods), g))
         writers.write_once(_union(coarse), f"{self.root}/rollups/batch={tag}1")
 
-    def _newest(self, grain: str | None = None) -> DataFrame:
+    def _newest(self, grain: str | None = None, period: str | None = None,
+                periods: DataFrame | None = None) -> DataFrame:
+        """Newest version of each bucket; optionally one grain, and only buckets inside
+        the given ``periods`` (column ``_p``: starts of weeks or months)."""
         versions = writers.read_appended(self.spark, f"{self.root}/rollups", STORED,
                                          with_batch=True)
         if grain is not None:
             versions = versions.filter(F.col("grain") == grain)
+        if periods is not None:
+            versions = (versions.withColumn("_p", bucket_floor("bucket", period))
+                        .join(periods, "_p", "left_semi").drop("_p"))
         newest = Window.partitionBy("grain", "node_id", "bucket").orderBy(F.desc("batch"))
         return (versions.withColumn("_r", F.row_number().over(newest))
                 .filter(F.col("_r") == 1).drop("_r", "batch"))
