@@ -50,31 +50,36 @@ def _chunk_windows(keys, chunk, order):
     return local, earlier
 
 
-def running(df: DataFrame, keys, chunk: str, order, lasts=None, sums=None) -> DataFrame:
+def running(df: DataFrame, keys, chunk: str, order, lasts=None, sums=None,
+            strict: bool = False) -> DataFrame:
     """Add running columns over each key's rows in ``order``, chunk by chunk.
 
     ``lasts`` maps an output name to a column expression: the output is the last non-null
-    value of that expression at or before the row. ``sums`` maps a name to an expression
-    summed over the rows up to and including the row. ``order`` is a list of column names
-    and ``chunk`` a column that never decreases along it within a key.
+    value of that expression at or before the row (strictly before it with ``strict``).
+    ``sums`` maps a name to an expression summed over the rows up to and including the
+    row (before it with ``strict``). ``order`` is a list of column names and ``chunk`` a
+    column that never decreases along it within a key.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     order = [order] if isinstance(order, str) else list(order)
     lasts, sums = dict(lasts or {}), dict(sums or {})
     local, earlier = _chunk_windows(keys, chunk, order)
-    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = local.rowsBetween(Window.unboundedPreceding, -1 if strict else Window.currentRow)
+    whole = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = earlier.rowsBetween(Window.unboundedPreceding, -1)
     values = {**lasts, **sums}
     base = df.select("*", *[expr.alias(f"_v_{n}") for n, expr in values.items()])
     scanned = base.select(
         "*",
         *[F.last(f"_v_{n}", ignorenulls=True).over(upto).alias(f"_l_{n}") for n in lasts],
-        *[F.sum(f"_v_{n}").over(upto).alias(f"_l_{n}") for n in sums])
+        *[F.sum(f"_v_{n}").over(upto).alias(f"_l_{n}") for n in sums],
+        *[F.last(f"_v_{n}", ignorenulls=True).over(whole).alias(f"_w_{n}") for n in lasts],
+        *[F.sum(f"_v_{n}").over(whole).alias(f"_w_{n}") for n in sums])
     # A chunk's summary is the running value at its last row. Reading the window's own
     # output keeps both branches the same subtree, so the exchange below is reused and the
     # grouping keeps its (key, chunk) partitioning.
     tail = F.max(F.struct(*[F.col(o) for o in order],
-                          *[F.col(f"_l_{n}").alias(f"_s_{n}") for n in values]))
+                          *[F.col(f"_w_{n}").alias(f"_s_{n}") for n in values]))
     summaries = scanned.groupBy(*keys, chunk).agg(tail.alias("_tail")).select(
         *keys, chunk, *[F.col(f"_tail._s_{n}").alias(f"_s_{n}") for n in values])
     carried = summaries.select(

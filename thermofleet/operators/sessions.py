@@ -193,13 +193,11 @@ def session_epochs(prepared: DataFrame) -> DataFrame:
                     & ((F.col("_frame_len") > G.SHORT_FRAME_BYTES)
                        | (F.col("_kind") == "handshake")))
     rows = prepared.withColumn("_day", F.to_date("received_at"))
-    last = cut(running(rows, "addr", "_day", order,
+    last = cut(running(rows, "addr", "_day", order, strict=True,
                        lasts={"_act_t": F.when(can_activate, F.col("_t_us"))}))
-    prev = cut(neighbour(last, "addr", "_day", order, ["_act_t"], "previous", "_p_"))
-    fresh = (F.col("_p__act_t").isNull()
-             | (F.col("_t_us") - F.col("_p__act_t") > G.SESSION_TIMEOUT_US))
-    flagged = prev.withColumn("_fresh", fresh.cast("int")).drop("_act_t", "_p__act_t",
-                                                                 "_p_exists")
+    fresh = (F.col("_act_t").isNull()
+             | (F.col("_t_us") - F.col("_act_t") > G.SESSION_TIMEOUT_US))
+    flagged = last.withColumn("_fresh", fresh.cast("int")).drop("_act_t")
     return running(flagged, "addr", "_day", order, sums={"_epoch": F.col("_fresh")}).drop(
         "_fresh", "_day")
 
