@@ -340,3 +340,39 @@ def test_connected_time_merges_overlaps_and_splits_midnight(spark):
         "session_id long, node_id long, connected_at timestamp, last_active timestamp")
     got = {str(r.day): r.connected_s for r in S.connected_time_daily(stats).collect()}
     assert got == {"2024-01-01": 3600.0, "2024-01-02": 3600.0, "2024-01-03": 0.0}
+
+
+def test_json_log_rejects_malformed_lines(spark, scratch):
+    from thermofleet.sources.messages import read_messages, rejects, well_formed
+    # Made-up log lines for the test; the third is deliberately broken.
+    lines = [
+        '{"seq": 1, "received_at": "2024-01-01T00:00:00.000000Z", "addr": "a:1", '
+        '"direction": "in", "kind": "handshake", "frame_len": 40, "valid": true, "sender_id": 7}',
+        '{"seq": 2, "received_at": "2024-01-01T00:00:01.000000Z", "addr": "a:1", '
+        '"direction": "in", "kind": "telemetry", "frame_len": 5, "valid": true, "nonce": 1}',
+        '{"seq": 3, "received_at": ',
+    ]
+    path = f"{scratch}/log.jsonl"
+    with open(path, "w") as out:
+        out.write("\n".join(lines) + "\n")
+    checked = read_messages(spark, path, fmt="json")
+    assert [r.seq for r in well_formed(checked).collect()] == [1]
+    reasons = sorted((r.seq or 0, r.reject_reason) for r in rejects(checked).collect())
+    assert reasons == [(0, "malformed"), (2, "short_frame")]
+
+
+def test_processor_stream_stores_each_batch_once(spark, scratch):
+    from thermofleet.plans.ingest import process_stream, store_processor
+    from thermofleet import schemas
+    t = ts(2024, 1, 1, 12)
+    msgs = messages(spark, [message(i, t + dt.timedelta(seconds=i), sender_id=5,
+                                    inside_temp=20, heater_enabled=True, nonce=i)
+                            for i in range(1, 5)])
+    msgs.write.parquet(f"{scratch}/log")
+    stream = spark.readStream.schema(schemas.MESSAGES).parquet(f"{scratch}/log")
+    base = readings(spark, [])
+    process_stream(spark, stream, store_processor(spark, base, f"{scratch}/table"),
+                   f"{scratch}/checkpoint")
+    process_stream(spark, stream, store_processor(spark, base, f"{scratch}/table"),
+                   f"{scratch}/checkpoint")
+    assert stored_readings(spark, base, f"{scratch}/table").count() == 4
