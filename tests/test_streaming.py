@@ -100,3 +100,18 @@ def test_stream_restart_equals_batch(spark, data_dir, scratch, table, job, twin,
     assert_same(got, twin(spark, location), columns)
     again = job(spark, location, root=root, finish=True)
     assert_same(again, twin(spark, location), columns)
+
+
+def test_streamed_configuration_equals_merged(spark, data_dir, scratch):
+    from thermofleet.operators import configuration as C
+    source = f"{data_dir}/sf0.001"
+    location = f"{scratch}/tables"
+    second = split_location(spark, source, location, "config_patches", ["seq"])
+    root = f"{scratch}/job"
+    streams.stream_config_commands(spark, location, root=root)
+    append_rest(second, location, "config_patches")
+    streams.stream_config_commands(spark, location, root=root)
+    merged = C.upsert_config(read_table(spark, location, "node_config"),
+                             read_table(spark, location, "config_patches"))
+    assert_same(streams.latest_config(spark, f"{root}/config"), merged,
+                ["node_id", "name", "target_temp", "temp_tolerance"])

@@ -26,8 +26,6 @@ from thermofleet.functions.timegrid import (
 
 MINUTE_COLUMNS = ["node_id", "ts", "last_raw", "num_records", "inside_temp_min",
                   "inside_temp_max", "inside_temp_avg", "heater_ratio"]
-COARSE_VALUE_COLUMNS = ["num_records", "inside_temp_min", "inside_temp_max",
-                        "inside_temp_avg", "heater_ratio"]
 
 
 def distinct_readings(raw: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermofleet import schemas
-from thermofleet.functions.timegrid import BUCKET_COLUMN, GRAINS, bucket_floor
+from thermofleet.functions.timegrid import BUCKET_COLUMN, bucket_floor
 from thermofleet.operators import ingest as I
 from thermofleet.operators import rollups as R
 from thermofleet.sources import writers
@@ -183,7 +183,3 @@ def _as_rows(df: DataFrame, grain: str) -> DataFrame:
                      "inside_temp_min", "inside_temp_max", "inside_temp_avg",
                      F.col("heater_ratio").cast("double").alias("heater_ratio"), *sums)
 
-
-def bucket_of(grain: str, ts):
-    """Bucket start of a time at a grain (for callers filtering stored rollups)."""
-    return bucket_floor(ts, grain if grain in GRAINS else grain.capitalize())
