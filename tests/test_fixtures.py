@@ -376,3 +376,22 @@ def test_processor_stream_stores_each_batch_once(spark, scratch):
     process_stream(spark, stream, store_processor(spark, base, f"{scratch}/table"),
                    f"{scratch}/checkpoint")
     assert stored_readings(spark, base, f"{scratch}/table").count() == 4
+
+
+def test_merge_signals_orders_reading_before_its_switch(spark):
+    t0 = ts(2024, 1, 1)
+    temps = spark.createDataFrame([(1, 1, t0, 18.0), (1, 3, t0 + dt.timedelta(minutes=1), 20.0)],
+                                  "node_id long, event_seq long, event_at timestamp, temp float")
+    switches = spark.createDataFrame([(1, 2, t0, True)],
+                                     "node_id long, event_seq long, event_at timestamp, "
+                                     "heater_on boolean")
+    boot = spark.createDataFrame([(1, 0, t0, False)],
+                                 "node_id long, event_seq long, event_at timestamp, "
+                                 "heater_on boolean")
+    got = [(r.source, r.inside_temp, r.heater_on) for r in
+           K.merge_signals(temps, switches.unionByName(boot), seq_chunk=2)
+           .orderBy("event_seq").collect()]
+    assert got == [("heater", None, False), ("temp", 18.0, False), ("heater", 18.0, True),
+                   ("temp", 20.0, True)]
+    compat = K.merge_signals(temps, boot, compat=True).orderBy("event_seq").first()
+    assert compat.inside_temp == 0.0

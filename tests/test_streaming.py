@@ -115,3 +115,25 @@ def test_streamed_configuration_equals_merged(spark, data_dir, scratch):
                              read_table(spark, location, "config_patches"))
     assert_same(streams.latest_config(spark, f"{root}/config"), merged,
                 ["node_id", "name", "target_temp", "temp_tolerance"])
+
+
+@pytest.mark.parametrize("grain", ["Minute", "Day", "Week"])
+def test_tumbling_rollups_equal_batch(spark, data_dir, scratch, grain):
+    import datetime as dt
+    from thermofleet.functions.timegrid import BUCKET_COLUMN
+    from thermofleet.operators import rollups as R
+    from thermofleet.streaming import core
+    from thermofleet.streaming.rollups import tumbling_rollup
+    from thermofleet import schemas
+    location = f"{data_dir}/sf0.001"
+    root = f"{scratch}/job"
+    src = core.table_stream(spark, location, "telemetry_raw", schemas.READINGS)
+    marker = core.marker_stream(spark, f"{root}/end", schemas.READINGS)
+    core.write_end_marker(read_table(spark, location, "telemetry_raw"), "received_at",
+                          dt.timedelta(days=4), f"{root}/end")
+    out = tumbling_rollup(core.with_end(src, marker), grain)
+    writer = out.writeStream.outputMode("append").format("parquet").option("path", f"{root}/out")
+    core.run_available(writer, f"{root}/checkpoint")
+    got = spark.read.parquet(f"{root}/out")
+    want = R.rollup(read_table(spark, location, "telemetry_raw"), grain)
+    assert_same(got, want, ["node_id", BUCKET_COLUMN[grain], "num_records", "inside_temp_avg"])

@@ -194,3 +194,28 @@ def comfort_band_compliance(readings: DataFrame, band: DataFrame) -> DataFrame:
             .agg(F.count_if(below).alias("below"),
                  F.count_if(~below & ~above).alias("inside"),
                  F.count_if(above).alias("above")))
+
+
+def merge_signals(temps: DataFrame, heater_events: DataFrame, compat: bool = False,
+                  seq_chunk: int = SEQ_CHUNK) -> DataFrame:
+    """Align a temperature log and a heater-state log into one event series per node.
+
+    ``temps``: ``node_id, event_seq, event_at, temp``; ``heater_events``: ``node_id,
+    event_seq, event_at, heater_on``. Each event of either log yields a row carrying the
+    last known value of the other signal. At one instant a reading sorts before the
+    switch it causes (by ``event_seq``). Before the first reading the temperature is null,
+    or 0.0 with ``compat`` (the device's boot value).
+    """
+    t = temps.select("node_id", "event_seq", "event_at", F.col("temp").cast("float"),
+                     F.lit(None).cast("boolean").alias("heater_on"), F.lit("temp").alias("source"))
+    h = heater_events.select("node_id", "event_seq", "event_at",
+                             F.lit(None).cast("float").alias("temp"),
+                             F.col("heater_on").cast("boolean"), F.lit("heater").alias("source"))
+    both = _chunked(t.unionByName(h), seq_chunk)
+    carried = running(both, "node_id", "_chunk", ["event_seq"],
+                      lasts={"_t": F.col("temp"), "_h": F.col("heater_on")})
+    boot = _f32(0.0) if compat else F.lit(None).cast("float")
+    return carried.select(
+        "node_id", "event_seq", "event_at", "source",
+        F.coalesce(F.col("_t"), boot).alias("inside_temp"),
+        F.coalesce(F.col("_h"), F.lit(False)).alias("heater_on"))

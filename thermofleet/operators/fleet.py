@@ -99,16 +99,21 @@ def node_label(node_id: str = "node_id", name: str = "node_name"):
 
 
 def fleet_overview(raw: DataFrame, config: DataFrame, live: DataFrame, as_of: dt.datetime,
-                   lookback: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+                   lookback: dt.timedelta = dt.timedelta(days=1),
+                   compat: bool = False) -> DataFrame:
     """Nodes that reported in ``[as_of - lookback, as_of]`` with latest reading, name and
-    their newest live session's counters (``live``: one row per node)."""
+    their newest live session's counters (``live``: one row per node).
+
+    With ``compat`` the names are left null, as the original fleet list showed them.
+    """
     latest = latest_in_range(raw, config, as_of - lookback, as_of, ordered=False)
     conn = live.select("node_id", "addr", "msgs_rx", "msgs_tx", "errors",
                        F.col("last_active").alias("_s_last"), F.lit(True).alias("_live"))
     out = latest.join(conn, "node_id", "left")
     active = F.coalesce(F.col("_live"), F.lit(False))
+    name = F.lit(None).cast("string") if compat else F.col("node_name")
     return out.select(
-        "node_id", "node_name", "inside_temp", "heater_on", active.alias("active"),
+        "node_id", name.alias("node_name"), "inside_temp", "heater_on", active.alias("active"),
         "addr", "msgs_rx", "msgs_tx", "errors",
         F.coalesce(F.col("_s_last"), F.col("received_at")).alias("last_active")
     ).orderBy("node_id")

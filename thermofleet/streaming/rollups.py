@@ -1,8 +1,9 @@
 """Streaming rollups: tumbling-window hours, and stored rollups kept current by batch.
 
-``hourly_rollup`` is the append-mode twin of the batch hour rollup: exact repeats are
-dropped with the watermark, minutes are tumbling windows, and hours are windows over the
-minutes' event time, so each hour is emitted once, when final.
+``tumbling_rollup`` is the append-mode twin of the batch rollups up to weeks: exact
+repeats are dropped with the watermark, minutes are tumbling windows, and coarser
+buckets are windows over the minutes' event time, so each bucket is emitted once, when
+final.
 
 ``RollupStore`` keeps stored rollups of all five grains current as readings stream in,
 late rows included. Each micro-batch stores its new readings, then recomputes whole,
@@ -26,28 +27,57 @@ from thermofleet.operators import rollups as R
 from thermofleet.sources import writers
 from thermofleet.streaming.core import END_FLAG
 
-HOUR_COLUMNS = ["node_id", "bucket_start", "num_records", "inside_temp_min",
-                "inside_temp_max", "inside_temp_avg", "heater_ratio"]
-
-
 def hourly_rollup(readings: DataFrame, watermark: str = "4 days") -> DataFrame:
     """Append-mode hourly rollup of a reading stream with an event-time watermark."""
+    return tumbling_rollup(readings, "Hour", watermark)
+
+
+# Tumbling windows of each grain; Spark's windows start at the epoch, a Thursday, so weeks
+# are shifted by four days to start on Monday. Months are not fixed-width windows and are
+# kept current by ``RollupStore`` instead.
+WINDOW_OF = {"Minute": ("1 minute", None), "Hour": ("1 hour", None), "Day": ("1 day", None),
+             "Week": ("7 days", "4 days")}
+
+
+def tumbling_rollup(readings: DataFrame, grain: str, watermark: str = "4 days") -> DataFrame:
+    """Append-mode rollup of a reading stream at Minute, Hour, Day or Week grain.
+
+    Minutes are tumbling windows; coarser buckets are windows over the minutes' event
+    time, weighted by count exactly as the batch rollups are. Columns as the batch
+    rollup of the grain, with the bucket column named as it names it.
+    """
+    from thermofleet.functions.timegrid import canonical_grain
+    g = canonical_grain(grain)
+    if g not in WINDOW_OF:
+        raise ValueError("months have no fixed width; use RollupStore for them")
     rows = (readings.withWatermark("received_at", watermark)
             .dropDuplicates(["node_id", "received_at"]))
     real = rows.filter(~F.col(END_FLAG)) if END_FLAG in readings.columns else rows
     minutes = (real.groupBy(F.window("received_at", "1 minute").alias("w"), "node_id")
-               .agg(F.count(F.lit(1)).alias("n"),
+               .agg(F.max("received_at").alias("last_raw"), F.count(F.lit(1)).alias("n"),
                     F.min("inside_temp").alias("mn"), F.max("inside_temp").alias("mx"),
                     F.avg(F.col("inside_temp").cast("double")).alias("av"),
                     F.avg(F.col("heater_on").cast("int")).cast("float").alias("hr")))
+    if g == "Minute":
+        return minutes.select("node_id", F.col("w.start").alias("ts"), "last_raw",
+                              F.col("n").alias("num_records"),
+                              F.col("mn").alias("inside_temp_min"),
+                              F.col("mx").alias("inside_temp_max"),
+                              F.col("av").alias("inside_temp_avg"),
+                              F.col("hr").alias("heater_ratio"))
+    width, offset = WINDOW_OF[g]
     n = F.col("n")
-    hours = (minutes.groupBy(F.window(F.window_time("w"), "1 hour").alias("h"), "node_id")
-             .agg(F.sum(n).alias("num_records"), F.min("mn").alias("inside_temp_min"),
-                  F.max("mx").alias("inside_temp_max"),
-                  F.try_divide(F.sum(F.col("av") * n), F.sum(n)).alias("inside_temp_avg"),
-                  F.try_divide(F.sum(F.col("hr").cast("double") * n), F.sum(n))
-                  .alias("heater_ratio")))
-    return hours.select("node_id", F.col("h.start").alias("bucket_start"), *HOUR_COLUMNS[2:])
+    win = (F.window(F.window_time("w"), width, startTime=offset) if offset
+           else F.window(F.window_time("w"), width))
+    coarse = (minutes.groupBy(win.alias("b"), "node_id")
+              .agg(F.sum(n).alias("num_records"), F.min("mn").alias("inside_temp_min"),
+                   F.max("mx").alias("inside_temp_max"),
+                   F.try_divide(F.sum(F.col("av") * n), F.sum(n)).alias("inside_temp_avg"),
+                   F.try_divide(F.sum(F.col("hr").cast("double") * n), F.sum(n))
+                   .alias("heater_ratio")))
+    return coarse.select("node_id", F.col("b.start").alias(BUCKET_COLUMN[g]), "num_records",
+                         "inside_temp_min", "inside_temp_max", "inside_temp_avg",
+                         "heater_ratio")
 
 
 MAINTAINED = T.StructType([
