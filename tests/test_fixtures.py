@@ -395,3 +395,18 @@ def test_merge_signals_orders_reading_before_its_switch(spark):
                    ("temp", 20.0, True)]
     compat = K.merge_signals(temps, boot, compat=True).orderBy("event_seq").first()
     assert compat.inside_temp == 0.0
+
+
+def test_compat_fleet_list_hides_names_and_units_convert(spark):
+    now = ts(2024, 3, 1, 12)
+    raw = readings(spark, [(now - dt.timedelta(minutes=5), 1, 20, True)])
+    cfg = config(spark, [(1, "hall", 19, 0.5)])
+    live = spark.createDataFrame([], "node_id long, addr string, msgs_rx long, msgs_tx long, "
+                                     "errors long, last_active timestamp")
+    plain = L.fleet_overview(raw, cfg, live, now).first()
+    compat = L.fleet_overview(raw, cfg, live, now, compat=True).first()
+    assert (plain.node_name, compat.node_name, plain.active) == ("hall", None, False)
+    assert plain.last_active == (now - dt.timedelta(minutes=5)).replace(tzinfo=None)
+    pts = spark.createDataFrame([(ts(1970, 1, 1, 0, 0, 1), 0.25)], "slot timestamp, heater_ratio float")
+    row = H.series_units(pts).first()
+    assert (row.x, row.heater_pct) == (1000, 25.0)
