@@ -410,3 +410,21 @@ def test_compat_fleet_list_hides_names_and_units_convert(spark):
     pts = spark.createDataFrame([(ts(1970, 1, 1, 0, 0, 1), 0.25)], "slot timestamp, heater_ratio float")
     row = H.series_units(pts).first()
     assert (row.x, row.heater_pct) == (1000, 25.0)
+
+
+def test_heartbeat_answered_across_midnight(spark):
+    # Made-up gateway traffic for the test: one session spanning midnight.
+    t0 = ts(2024, 1, 1, 23, 59, 50)
+
+    def at(s):
+        return t0 + dt.timedelta(seconds=s)
+
+    log = messages(spark, [
+        message(1, at(0), kind="handshake", sender_id=7),
+        message(2, at(9.5), kind="ping", nonce=1, ping_id=5),
+        message(3, at(10.5), direction="out", kind="pong", ping_id=5),
+        message(4, at(12), kind="ping", nonce=2, ping_id=6),
+    ])
+    got = {r.ping_seq: (r.pong_seq, r.delay_ms, r.answered)
+           for r in S.match_heartbeats(S.session_verdicts(log)).collect()}
+    assert got == {2: (3, 1000.0, True), 4: (None, None, False)}

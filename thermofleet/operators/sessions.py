@@ -213,9 +213,12 @@ def pong_replies(verdicts: DataFrame) -> DataFrame:
 def match_heartbeats(verdicts: DataFrame, timeout_ms: float = 1500.0) -> DataFrame:
     """Each accepted ping with the first sent pong strictly after it in its session.
 
-    Pings and sent pongs of a session are merged; walking the session backwards in time,
-    a running ``min`` over a range frame of strictly later instants gives each ping its
-    earliest later pong, ties broken by seq. The frame only grows, so the cost is linear.
+    Pings and sent pongs of a session are merged and scanned in UTC-day chunks, so one
+    long session does not sit in one task. Inside a chunk, walking backwards in time, a
+    running ``min`` over a range frame of strictly later instants gives each ping its
+    earliest later pong (ties by seq); the frame only grows, so the cost is linear. A
+    ping with no later pong in its day takes the first pong of the nearest later day of
+    its session, from a small per-day table.
     """
     pings = verdicts.filter((F.col("direction") == "in") & (F.col("kind") == "ping")
                             & (F.col("verdict") == G.ACCEPTED))
@@ -223,11 +226,20 @@ def match_heartbeats(verdicts: DataFrame, timeout_ms: float = 1500.0) -> DataFra
                             & (F.col("verdict") == G.SENT))
     both = (pings.select("session_id", "seq", "received_at", F.lit(True).alias("is_ping"))
             .unionByName(pongs.select("session_id", "seq", "received_at",
-                                      F.lit(False).alias("is_ping"))))
-    later = (Window.partitionBy("session_id").orderBy(F.desc(F.unix_micros("received_at")))
+                                      F.lit(False).alias("is_ping")))
+            .withColumn("_day", F.to_date("received_at")))
+    pong = F.when(~F.col("is_ping"), F.struct("received_at", "seq"))
+    later = (Window.partitionBy("session_id", "_day")
+             .orderBy(F.desc(F.unix_micros("received_at")))
              .rangeBetween(Window.unboundedPreceding, -1))
-    nxt = F.min(F.when(~F.col("is_ping"), F.struct("received_at", "seq"))).over(later)
-    matched = both.withColumn("_pong", nxt).filter("is_ping")
+    local = both.withColumn("_near", F.min(pong).over(later))
+    firsts = local.groupBy("session_id", "_day").agg(
+        F.min(F.when(~F.col("is_ping"), F.struct("received_at", "seq"))).alias("_first"))
+    after = (Window.partitionBy("session_id").orderBy(F.desc("_day"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    carried = firsts.select("session_id", "_day", F.min("_first").over(after).alias("_next"))
+    matched = (local.filter("is_ping").join(carried, ["session_id", "_day"], "left")
+               .withColumn("_pong", F.coalesce("_near", "_next")))
     delay = (F.unix_micros("_pong.received_at")
              - F.unix_micros("received_at")).cast("double") / 1000.0
     return matched.select(
