@@ -69,3 +69,26 @@ def frame_nonce_check(captures: DataFrame) -> DataFrame:
                      F.lit("stale"))
                .otherwise(F.lit("fresh")))
     return seen.select("capture_id", "addr", "nonce", verdict.alias("verdict"))
+
+
+# Sensor fault values: 85.0 °C is the power-on reset value, -127.0 °C a disconnected
+# sensor. The sensor measures from -55 °C to 125 °C; other values outside are corrupt.
+SENSOR_FAULTS = (85.0, -127.0)
+SENSOR_RANGE = (-55.0, 125.0)
+
+
+def sensor_word_faults_daily(words: DataFrame) -> DataFrame:
+    """Per node, sensor and UTC day: reads, and how many were wrongly sized, a fault
+    value, outside the measuring range, or good. The four classes add up to reads."""
+    d = decode_sensor_words(words)
+    t = F.col("temp_c")
+    fault = ~F.col("bad_length") & t.isin(*[F.lit(v).cast("float") for v in SENSOR_FAULTS])
+    outside = (~F.col("bad_length") & ~fault
+               & ((t < F.lit(SENSOR_RANGE[0]).cast("float"))
+                  | (t > F.lit(SENSOR_RANGE[1]).cast("float"))))
+    return (d.groupBy("node_id", "sensor_index", F.to_date("read_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("reads"),
+                 F.count_if("bad_length").alias("bad_length"),
+                 F.count_if(fault).alias("faults"),
+                 F.count_if(outside).alias("out_of_range"),
+                 F.count_if(~F.col("bad_length") & ~fault & ~outside).alias("good")))

@@ -61,3 +61,28 @@ SELECT capture_id, addr, nonce,
             ELSE 'fresh' END AS verdict
 FROM r
 """
+
+
+def sensor_word_faults_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Per node, sensor and day: wrongly sized, fault, out-of-range and good reads."""
+    return X.sensor_word_faults_daily(read_table(spark, location, "sensor_words"))
+
+
+SENSOR_WORD_FAULTS_DAILY_SQL = f"""
+WITH d AS ({DECODE_SENSOR_WORDS_SQL}),
+c AS (
+    SELECT *, NOT bad_length AND temp_c IN (CAST(85.0 AS FLOAT), CAST(-127.0 AS FLOAT)) AS fault
+    FROM d
+),
+k AS (
+    SELECT *, NOT bad_length AND NOT fault
+              AND (temp_c < CAST(-55.0 AS FLOAT) OR temp_c > CAST(125.0 AS FLOAT)) AS outside
+    FROM c
+)
+SELECT node_id, sensor_index, CAST(read_at AS DATE) AS day, count(*) AS reads,
+       count(*) FILTER (WHERE bad_length) AS bad_length,
+       count(*) FILTER (WHERE fault) AS faults,
+       count(*) FILTER (WHERE outside) AS out_of_range,
+       count(*) FILTER (WHERE NOT bad_length AND NOT fault AND NOT outside) AS good
+FROM k GROUP BY 1, 2, 3
+"""
