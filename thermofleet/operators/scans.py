@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermofleet.session import checkpoint_root
+
 
 def running_max_before(df: DataFrame, keys, chunk: str, order, value: str,
                        out: str) -> DataFrame:
@@ -41,6 +43,7 @@ def cut(df: DataFrame) -> DataFrame:
     otherwise re-run every earlier pass once per branch. A reliable checkpoint writes the
     pass once and cuts the lineage; it survives the loss of executors.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
