@@ -159,8 +159,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.first("matches").alias("matches"))
     postings = classes.select("rep", "n", "matches",
                               F.posexplode("prefix").alias("place", "token"))
-    common = postings.groupBy("token").agg(F.count("*").alias("df")).filter("df > 1")
-    postings = stored(postings.join(common.select("token"), "token"), "jaccard_postings")
+    common = stored(postings.groupBy("token").agg(F.count("*").alias("df")).filter("df > 1")
+                    .select("token"), "jaccard_tokens")  # stored, so the join can split a hot token
+    postings = stored(postings.join(common, "token"), "jaccard_postings")
 
     centres = postings.groupBy("token").agg(
         F.min(F.struct("place", "rep", "n", "matches")).alias("c")).select("token", "c.*")
