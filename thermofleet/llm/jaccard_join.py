@@ -7,7 +7,9 @@ counters, and a pair is verified only if it shares that many prefix shingles.
 
 Documents with equal sets are one class from the start. Then each class is compared with the
 one most central document that shares its prefix, which joins large groups of near copies in
-linear work; after that, only pairs that are still apart are compared.
+linear work; after that, only pairs that are still apart are compared. Each set has a bitmap of
+the parities of its shingles by hash class; two bitmaps never differ in more bits than the sets
+differ in shingles, which rules out pairs that are alike but not similar enough.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from thermofleet.llm.work import slices, stored
 _COUNTERS = 1 << 18
 _MOST_MATCHES = 8
 _VERIFY_COST = 10.0
+_LONGS = 8  # of a parity bitmap
 
 
 def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
@@ -83,8 +86,17 @@ def adaptive_prefix(shingles: np.ndarray, counts: np.ndarray, usual: float,
     return shingles[order[:n - least + best]], best
 
 
+def parity_bitmaps(flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One row of ``_LONGS`` numbers per set: which hash classes hold an odd count of it."""
+    classes = 64 * _LONGS
+    slot = (mix(flat ^ np.uint64(3)) % np.uint64(classes)).astype(np.int64)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    odd = np.bincount(owner * classes + slot, minlength=len(sizes) * classes) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(len(sizes), _LONGS)
+
+
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per row: doc_id, size of its set, two sums that identify the set, prefix, matches."""
+    """Per row: doc_id, size of its set, two sums that identify the set, prefix, matches, bitmap."""
     counts = count_shingles(docs, width)
     held = docs.sparkSession.sparkContext.broadcast(counts)
 
@@ -102,12 +114,13 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(np.diff(at)), *[pa.array(signed(s[at[1:]] - s[at[:-1]])) for s in sums],
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(prefix)),
-                 pa.array([h[1] for h in heads], pa.int32())],
-                ["doc_id", "n", "sum1", "sum2", "prefix", "matches"])
+                 pa.array([h[1] for h in heads], pa.int32()),
+                 pa.array(list(parity_bitmaps(flat, np.diff(at))), pa.list_(pa.int64()))],
+                ["doc_id", "n", "sum1", "sum2", "prefix", "matches", "bitmap"])
 
     return docs.select("doc_id", "text").mapInArrow(
         work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n long, sum1 long, "
-              "sum2 long, prefix array<long>, matches int")
+              "sum2 long, prefix array<long>, matches int, bitmap array<long>")
 
 
 def _possible(percent: int) -> Column:
@@ -118,6 +131,14 @@ def _possible(percent: int) -> Column:
     return (100 + percent) * most >= percent * (c("x.n") + c("y.n"))
 
 
+def _alike(percent: int) -> Column:
+    """Whether the bitmaps of x and y leave room for enough overlap."""
+    both = F.col("x.n") + F.col("y.n")
+    apart = sum((F.bit_count(F.col(f"x.b{i}").bitwiseXOR(F.col(f"y.b{i}"))) for i in range(_LONGS)),
+                F.lit(0))
+    return (100 + percent) * (both - apart) >= 2 * percent * both
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts' sets are similar enough."""
     def judge(batches):
@@ -156,7 +177,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     same = ["n", "sum1", "sum2"]
     classes = rows.filter("n > 0 and doc_id is not null").groupBy(*same).agg(
         F.min("doc_id").alias("rep"), F.first("prefix").alias("prefix"),
-        F.first("matches").alias("matches"))
+        F.first("matches").alias("matches"), F.first("bitmap").alias("bitmap"))
     postings = classes.select("rep", "n", "matches",
                               F.posexplode("prefix").alias("place", "token"))
     common = stored(postings.groupBy("token").agg(F.count("*").alias("df")).filter("df > 1")
@@ -180,11 +201,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     apart = (labelled.groupBy("token").agg(F.min("component").alias("lo"),
                                            F.max("component").alias("hi"))
              .filter("lo != hi").select("token"))
-    labelled = stored(labelled.join(apart, "token"), "jaccard_apart")
+    bitmaps = classes.select("rep", *[F.get("bitmap", F.lit(i)).alias(f"b{i}") for i in range(_LONGS)])
+    labelled = stored(labelled.join(apart, "token").join(bitmaps, "rep"), "jaccard_apart")
     pairs = stored(
         labelled.alias("x").join(
             labelled.alias("y"), (F.col("x.token") == F.col("y.token")) & _possible(percent)
-            & (F.col("x.rep") < F.col("y.rep")) & (F.col("x.component") != F.col("y.component")))
+            & _alike(percent) & (F.col("x.rep") < F.col("y.rep")) & (F.col("x.component") != F.col("y.component")))
         .groupBy(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
         .agg(F.count("*").alias("shared"),
              F.first(F.least("x.matches", "y.matches")).alias("least"))
