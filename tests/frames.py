@@ -10,7 +10,7 @@ import duckdb
 
 TABLE_NAMES = ["telemetry_raw", "device_messages", "node_config", "config_patches",
                "controller_events", "sensor_words", "frame_captures", "history_requests",
-               "device_registry"]
+               "device_registry", "device_events"]
 
 
 def duck(location: str) -> duckdb.DuckDBPyConnection:

@@ -55,7 +55,8 @@ def _chunked(events: DataFrame, seq_chunk: int) -> DataFrame:
 
 
 def hysteresis_state(events: DataFrame, seq_chunk: int = SEQ_CHUNK) -> DataFrame:
-    """Every controller event with lo, hi, current temperature and the state after it."""
+    """Every controller event with lo, hi, current temperature and the state after it, and the
+    event's own temperature."""
     ev = _chunked(events, seq_chunk)
     is_params = ((F.col("kind") == "params") & F.col("target_temp").isNotNull()
                  & F.col("temp_tolerance").isNotNull())
@@ -65,6 +66,7 @@ def hysteresis_state(events: DataFrame, seq_chunk: int = SEQ_CHUNK) -> DataFrame
         "current_temp": F.when(F.col("kind") == "temp", F.col("temp"))})
     carried = cut(carried).select(
         "event_seq", "node_id", "event_at", "kind", "_chunk", "current_temp",
+        F.when(F.col("kind") == "temp", F.col("temp")).alias("event_temp"),
         F.coalesce(F.col("_lo"), _f32(DEFAULT_LO)).alias("lo"),
         F.coalesce(F.col("_hi"), _f32(DEFAULT_HI)).alias("hi"))
     below = strictly_below(F.col("current_temp"), F.col("lo"))
@@ -80,7 +82,7 @@ def hysteresis_state(events: DataFrame, seq_chunk: int = SEQ_CHUNK) -> DataFrame
     parity = ((F.col("_toggles") - F.coalesce(F.col("_last_set.t"), F.lit(0))) % 2) == 1
     state = F.coalesce(F.col("_last_set.v"), F.lit(False)) != parity
     return scanned.select("event_seq", "node_id", "event_at", "lo", "hi", "current_temp",
-                          state.alias("heater_on"), "kind")
+                          state.alias("heater_on"), "kind", "event_temp")
 
 
 def _with_before(states: DataFrame, seq_chunk: int) -> DataFrame:
@@ -114,7 +116,7 @@ def expected_device_reports(states: DataFrame, seq_chunk: int = SEQ_CHUNK) -> Da
         F.lit(None).cast("float").alias("inside_temp"), F.lit(False).alias("heater_on"))
     readings = s.filter(F.col("kind") == "temp").select(
         "event_seq", F.lit(0).alias("report_no"), "node_id", "event_at",
-        F.col("current_temp").alias("inside_temp"), F.col("_before").alias("heater_on"))
+        F.col("event_temp").alias("inside_temp"), F.col("_before").alias("heater_on"))
     switches = s.filter(F.col("heater_on") != F.col("_before")).select(
         "event_seq", F.lit(1).alias("report_no"), "node_id", "event_at",
         F.col("current_temp").alias("inside_temp"), "heater_on")

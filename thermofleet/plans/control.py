@@ -20,7 +20,7 @@ def _states(spark: SparkSession, location: str) -> DataFrame:
 
 def hysteresis_state(spark: SparkSession, location: str) -> DataFrame:
     """Every controller event labelled with the demanded heater state after it."""
-    return _states(spark, location).drop("kind")
+    return _states(spark, location).drop("kind", "event_temp")
 
 
 def state_transitions(spark: SparkSession, location: str) -> DataFrame:
@@ -114,7 +114,8 @@ SELECT event_seq, -1 AS report_no, node_id, event_at, CAST(NULL AS FLOAT) AS ins
        false AS heater_on
 FROM s WHERE rn = 1
 UNION ALL
-SELECT event_seq, 0, node_id, event_at, cur, before FROM s WHERE kind = 'temp'
+SELECT s.event_seq, 0, s.node_id, s.event_at, c.temp, s.before
+FROM s JOIN controller_events c ON c.event_seq = s.event_seq WHERE s.kind = 'temp'
 UNION ALL
 SELECT event_seq, 1, node_id, event_at, cur, heater_on FROM s WHERE heater_on <> before
 """

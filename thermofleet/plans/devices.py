@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermofleet.operators import device_log
 from thermofleet.operators import frames as X
 from thermofleet.sources.tables import read_table
 
@@ -86,3 +87,52 @@ SELECT node_id, sensor_index, CAST(read_at AS DATE) AS day, count(*) AS reads,
        count(*) FILTER (WHERE NOT bad_length AND NOT fault AND NOT outside) AS good
 FROM k GROUP BY 1, 2, 3
 """
+
+
+def merge_signals(spark: SparkSession, location: str) -> DataFrame:
+    """The reports that each device sends, from its readings and heater switches."""
+    return device_log.device_reports(read_table(spark, location, "device_events"))
+
+
+def node_sensor_spread(spark: SparkSession, location: str) -> DataFrame:
+    """Spread between a node's simultaneous sensor readings, by minute."""
+    return device_log.sensor_spread(read_table(spark, location, "device_events"))
+
+
+MERGE_SIGNALS_SQL = """
+WITH e AS (
+    SELECT *, count(*) FILTER (kind = 'boot') OVER (PARTITION BY node_id ORDER BY event_no) AS run
+    FROM device_events
+),
+k AS (
+    SELECT *,
+           last_value(CASE WHEN kind = 'temp' THEN temp END IGNORE NULLS) OVER w AS t,
+           last_value(CASE WHEN kind = 'heater' THEN heater_on END IGNORE NULLS) OVER w AS h
+    FROM e WINDOW w AS (PARTITION BY node_id, run ORDER BY event_no
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT event_no, node_id, event_at, t AS inside_temp, coalesce(h, false) AS heater_on
+FROM k WHERE (kind = 'temp' AND temp IS NOT NULL) OR (kind = 'heater' AND heater_on IS NOT NULL)
+"""
+
+NODE_SENSOR_SPREAD_SQL = """
+WITH r AS (
+    SELECT DISTINCT node_id, event_at, sensor_id, CAST(temp AS DOUBLE) AS t
+    FROM device_events WHERE kind = 'temp' AND sensor_id IS NOT NULL AND isfinite(temp)
+),
+i AS (
+    SELECT DISTINCT node_id, event_at, max(t) OVER w - min(t) OVER w AS spread,
+           first_value(sensor_id) OVER (PARTITION BY node_id, event_at ORDER BY t, sensor_id) AS lo,
+           first_value(sensor_id) OVER (PARTITION BY node_id, event_at ORDER BY t DESC, sensor_id) AS hi,
+           min(sensor_id) OVER w < max(sensor_id) OVER w AS several
+    FROM r WINDOW w AS (PARTITION BY node_id, event_at)
+),
+n AS (
+    SELECT *, date_trunc('minute', event_at) AS minute,
+           count(*) OVER (PARTITION BY node_id, date_trunc('minute', event_at)) AS instants,
+           row_number() OVER (PARTITION BY node_id, date_trunc('minute', event_at)
+                              ORDER BY spread DESC, event_at) AS k
+    FROM i WHERE several
+)
+SELECT node_id, minute, instants, spread, lo AS low_sensor, hi AS high_sensor FROM n WHERE k = 1
+"""

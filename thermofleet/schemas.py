@@ -92,6 +92,16 @@ DEVICE_REGISTRY = T.StructType([
     T.StructField("site_label", T.StringType(), True),
 ])
 
+DEVICE_EVENTS = T.StructType([
+    T.StructField("event_no", T.LongType(), False),
+    T.StructField("node_id", T.LongType(), False),
+    T.StructField("event_at", T.TimestampType(), False),
+    T.StructField("kind", T.StringType(), False),
+    T.StructField("sensor_id", T.LongType()),
+    T.StructField("temp", T.FloatType()),
+    T.StructField("heater_on", T.BooleanType()),
+])
+
 TABLES = {
     "telemetry_raw": READINGS,
     "node_config": NODE_CONFIG,
@@ -103,6 +113,7 @@ TABLES = {
     "frame_captures": FRAME_CAPTURES,
     "history_requests": HISTORY_REQUESTS,
     "device_registry": DEVICE_REGISTRY,
+    "device_events": DEVICE_EVENTS,
 }
 
 # One point of a history series, as the dashboard receives it.

@@ -34,7 +34,7 @@ STATE = T.StructType([
     T.StructField("pending", T.StringType()),
 ])
 
-_FIELDS = ["event_seq", "_at_us", "kind", "temp", "target_temp", "temp_tolerance"]
+_FIELDS = ["event_seq", "_at_us", "kind", "temp", "target_temp", "temp_tolerance", "_applies"]
 
 
 def _num(v):
@@ -89,8 +89,9 @@ def track_heater():
         for pdf in pdfs:
             real = pdf[~pdf[END_FLAG].astype(bool)]
             for rec in real[_FIELDS].itertuples(index=False, name=None):
-                seq, at, kind, temp, target, tol = rec
-                pending.append([int(seq), int(at), kind, _num(temp), _num(target), _num(tol)])
+                seq, at, kind, *values, applies = rec
+                values = [_num(v) if applies else None for v in values]
+                pending.append([int(seq), int(at), kind, *values])
         if node is None:
             return
         watermark_us = state.getCurrentWatermarkMs() * 1000
@@ -122,8 +123,11 @@ def track_heater():
 def tracked(events: DataFrame, watermark: str = "1 hour") -> DataFrame:
     """Switches of every node's controller over an event stream with an ``_end`` flag."""
     from pyspark.sql import functions as F
+    # pandas shows a null float as NaN, which is a value here, so nulls are told apart before
+    applies = F.when(F.col("kind") == "params", F.col("target_temp").isNotNull()
+                     & F.col("temp_tolerance").isNotNull()).otherwise(F.col("temp").isNotNull())
     rows = events.withWatermark("event_at", watermark).select(
         "node_id", "event_seq", "event_at", "kind", "temp", "target_temp", "temp_tolerance",
-        END_FLAG, F.unix_micros("event_at").alias("_at_us"))
+        END_FLAG, F.unix_micros("event_at").alias("_at_us"), applies.alias("_applies"))
     return rows.groupBy("node_id").applyInPandasWithState(
         track_heater(), OUTPUT, STATE, "append", "EventTimeTimeout")
