@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from builders import UTC, readings, ts
 from frames import _norm, _sort_key
+from thermofleet import schemas
 from thermofleet.plans import configuration, control, fleet, gateway, ingest, rollups, streams
 from thermofleet.sources.tables import read_table
+from thermofleet.streaming.rollups import STORED, RollupStore
 
 OTHER_TABLES = ["node_config", "config_patches", "controller_events", "device_messages",
                 "telemetry_raw", "history_requests"]
@@ -124,7 +127,6 @@ def test_tumbling_rollups_equal_batch(spark, data_dir, scratch, grain):
     from thermofleet.operators import rollups as R
     from thermofleet.streaming import core
     from thermofleet.streaming.rollups import tumbling_rollup
-    from thermofleet import schemas
     location = f"{data_dir}/sf0.001"
     root = f"{scratch}/job"
     src = core.table_stream(spark, location, "telemetry_raw", schemas.READINGS)
@@ -137,3 +139,32 @@ def test_tumbling_rollups_equal_batch(spark, data_dir, scratch, grain):
     got = spark.read.parquet(f"{root}/out")
     want = R.rollup(read_table(spark, location, "telemetry_raw"), grain)
     assert_same(got, want, ["node_id", BUCKET_COLUMN[grain], "num_records", "inside_temp_avg"])
+
+
+def test_late_reading_rewrites_only_its_buckets(spark, scratch):
+    store = RollupStore(spark, scratch)
+
+    def batch(number, *found):
+        store.apply_batch(readings(spark, [(at, node, temp, True) for node, at, temp in found]),
+                          number)
+
+    def written(grain, number):
+        folder = f"{store.table_root(grain)}/batch={number:08d}"
+        return [(r.node_id, r.bucket.astimezone(UTC), r.num_records, r.inside_temp_avg)
+                for r in spark.read.schema(STORED).parquet(folder).collect()]
+
+    batch(0, (1, ts(2025, 3, 31, 10, 5), 10.0), (1, ts(2025, 3, 31, 11, 5), 20.0),
+          (1, ts(2025, 4, 2, 10, 5), 30.0), (2, ts(2025, 3, 31, 10, 5), 5.0))
+    late = (1, ts(2025, 3, 31, 10, 6), 40.0)
+    batch(1, late)
+    expected = {"Minute": (1, ts(2025, 3, 31, 10, 6), 1, 40.0),
+                "Hour": (1, ts(2025, 3, 31, 10), 2, 25.0),
+                "Day": (1, ts(2025, 3, 31), 3, 70 / 3),
+                "Week": (1, ts(2025, 3, 31), 4, 25.0),
+                "Month": (1, ts(2025, 3, 1), 3, 70 / 3)}
+    assert {g: written(g, 1) for g in expected} == {g: [row] for g, row in expected.items()}
+    before = rows(store.rollups(), store.rollups().columns)
+    batch(1, late)
+    batch(2, late)
+    assert all(written(g, 2) == [] for g in expected)
+    assert rows(store.rollups(), store.rollups().columns) == before

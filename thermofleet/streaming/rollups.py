@@ -5,28 +5,30 @@ repeats are dropped with the watermark, minutes are tumbling windows, and coarse
 buckets are windows over the minutes' event time, so each bucket is emitted once, when
 final.
 
-``RollupStore`` keeps stored rollups of all five grains current as readings stream in,
-late rows included. Each micro-batch stores its new readings, then recomputes whole,
-for all nodes, every day its rows touched (from the stored readings of those days) and
-every week and month they touched (from the stored day rows), and writes those buckets
-as a new version. A reader takes each bucket from its newest
-version, so a late row updates its bucket and never adds a second one, and a repeat
-changes nothing. Nothing is ever overwritten.
+``RollupStore`` keeps one stored table per grain current as readings stream in, late rows
+included. Each micro-batch stores its new readings, then rebuilds only the buckets those
+readings fall into: minutes from the stored readings, hours and days from the stored
+minutes, weeks and months from the stored days. The rebuilt buckets are added as a new
+version and a reader takes each bucket from its newest one, so a late row updates its
+bucket and never adds a second one, and a repeat changes nothing. Nothing is overwritten.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermofleet import schemas
-from thermofleet.functions.timegrid import BUCKET_COLUMN, bucket_floor
+from thermofleet.functions.timegrid import BUCKET_COLUMN, bucket_ceil, bucket_floor
 from thermofleet.operators import ingest as I
 from thermofleet.operators import rollups as R
 from thermofleet.sources import writers
 from thermofleet.streaming.core import END_FLAG
 
+
 def hourly_rollup(readings: DataFrame, watermark: str = "4 days") -> DataFrame:
     """Append-mode hourly rollup of a reading stream with an event-time watermark."""
     return tumbling_rollup(readings, "Hour", watermark)
@@ -80,8 +82,9 @@ def tumbling_rollup(readings: DataFrame, grain: str, watermark: str = "4 days")
                          "heater_ratio")
 
 
-MAINTAINED = T.StructType([
-    T.StructField("grain", T.StringType()),
+VALUES = ["num_records", "inside_temp_min", "inside_temp_max", "inside_temp_avg", "heater_ratio"]
+
+STORED = T.StructType([
     T.StructField("node_id", T.LongType()),
     T.StructField("bucket", T.TimestampType()),
     T.StructField("num_records", T.LongType()),
@@ -89,127 +92,117 @@ MAINTAINED = T.StructType([
     T.StructField("inside_temp_max", T.FloatType()),
     T.StructField("inside_temp_avg", T.DoubleType()),
     T.StructField("heater_ratio", T.DoubleType()),
+    T.StructField("sum_temp_n", T.DoubleType()),
+    T.StructField("sum_heater_n", T.DoubleType()),
+    T.StructField("partition_date", T.DateType()),
 ])
 
+# The stored table that each coarser grain is built from, in the order of building.
+BUILT_FROM = {"Hour": "Minute", "Day": "Minute", "Week": "Day", "Month": "Day"}
+
+# The period that one partition of each grain's table covers.
+PARTITION_OF = {"Minute": "Day", "Hour": "Day", "Day": "Month", "Week": "Month", "Month": "Month"}
+
 
 class RollupStore:
-    """Stored readings and versioned rollups of every grain under one folder."""
+    """Stored readings and one versioned rollup table per grain under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.base = base if base is not None else spark.createDataFrame([], schemas.READINGS)
 
-    def readings(self, days: DataFrame | None = None) -> DataFrame:
-        """Stored readings: the base snapshot plus every appended batch.
+    def table_root(self, grain: str) -> str:
+        """Folder of the stored table of ``grain``."""
+        return f"{self.root}/rollups/{grain.lower()}"
 
-        With ``days`` (column ``partition_date``), only those days; the store is
-        partitioned by the exact receive date, so the semi-join prunes partitions.
-        """
-        appended = writers.read_appended(self.spark, f"{self.root}/readings", schemas.READINGS)
-        out = self.base.select(*schemas.READINGS.fieldNames()).unionByName(appended)
-        return out if days is None else out.join(days, "partition_date", "left_semi")
+    def readings(self, days: DataFrame) -> DataFrame:
+        """Stored readings of ``days`` (column ``partition_date``); other partitions are
+        not read."""
+        return (writers.read_appended(self.spark, f"{self.root}/readings", schemas.READINGS)
+                .join(days, "partition_date", "left_semi"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch's new readings and rewrite the buckets of every period it touched.
+        """Store a batch's new readings and rebuild the buckets they fall into.
 
-        Minutes, hours and days are rebuilt from the stored readings of the touched days
-        (the readings store is partitioned by date, so only those days are read). Weeks
-        and months are rebuilt from the newest stored day rows of the touched weeks and
-        months; day rows keep their count-weighted sums, so the composition is exact.
+        The touched buckets come from the batch as stored, so a retried batch rebuilds the
+        same ones. Stored rows keep their count-weighted sums, so coarser means are exact.
         """
         rows = batch.filter(~F.col(END_FLAG)) if END_FLAG in batch.columns else batch
-        rows = rows.select(*schemas.READINGS.fieldNames())
         tag = f"{batch_id:08d}"
         candidates = rows.select(F.lit(0).cast("long").alias("seq"), *I.READING_COLUMNS)
         days = rows.select(F.to_date("received_at").alias("partition_date")).distinct()
         kept, _ = I.pick_new_readings(candidates, self.readings(days))
-        kept = kept.select("node_id", "received_at",
-                           F.to_date("received_at").alias("partition_date"),
-                           "inside_temp", "heater_on")
-        writers.append_partitioned(kept, f"{self.root}/readings", tag)
-        day_rows = self.readings(days)
-        minutes = R.rollup_minute(day_rows, collapse_repeats=False)
-        fine = [_as_rows(minutes, "Minute"), _as_rows(R.rollup_from_minutes(minutes, "Hour"),
-                                                      "Hour"),
-                _as_rows(_with_sums(minutes, "Day"), "Day")]
-        writers.write_once(_union(fine), f"{self.root}/rollups/batch={tag}0")
-        weeks = days.select(F.date_trunc("week", "partition_date").alias("_p")).distinct()
-        months = days.select(F.date_trunc("month", "partition_date").alias("_p")).distinct()
-        coarse = []
-        for g, periods in (("Week", weeks), ("Month", months)):
-            coarse.append(_compose_days(self._newest("day", g, periods), g))
-        writers.write_once(_union(coarse), f"{self.root}/rollups/batch={tag}1")
-
-    def _newest(self, grain: str | None = None, period: str | None = None,
-                periods: DataFrame | None = None) -> DataFrame:
-        """Newest version of each bucket; optionally one grain, and only buckets inside
-        the given ``periods`` (column ``_p``: starts of weeks or months)."""
-        versions = writers.read_appended(self.spark, f"{self.root}/rollups", STORED,
+        kept = kept.withColumn("partition_date", F.to_date("received_at"))
+        writers.append_partitioned(kept.select(*schemas.READINGS.fieldNames()),
+                                   f"{self.root}/readings", tag)
+        new = (writers.read_appended(self.spark, f"{self.root}/readings", schemas.READINGS,
+                                     with_batch=True).filter(F.col("batch") == tag))
+
+        touched = _buckets(new, "Minute")
+        raw = (self.readings(new.select("partition_date").distinct())
+               .withColumn("bucket", bucket_floor("received_at", "Minute"))
+               .join(touched, ["node_id", "bucket"], "left_semi"))
+        self._write(_minutes(raw), "Minute", tag)
+        for grain, finer in BUILT_FROM.items():
+            touched = _buckets(new, grain)
+            parts = (self._newest(finer, _partitions(touched, grain, finer))
+                     .withColumn("bucket", bucket_floor("bucket", grain))
+                     .join(touched, ["node_id", "bucket"], "left_semi"))
+            self._write(_composed(parts), grain, tag)
+
+    def _write(self, rows: DataFrame, grain: str, tag: str) -> None:
+        period = F.to_date(bucket_floor("bucket", PARTITION_OF[grain]))
+        writers.append_partitioned(
+            rows.withColumn("partition_date", period).select(*STORED.fieldNames()),
+            self.table_root(grain), tag)
+
+    def _newest(self, grain: str, partitions: DataFrame | None = None) -> DataFrame:
+        """Newest version of each bucket of ``grain``, of all or the given partitions."""
+        versions = writers.read_appended(self.spark, self.table_root(grain), STORED,
                                          with_batch=True)
-        if grain is not None:
-            versions = versions.filter(F.col("grain") == grain)
-        if periods is not None:
-            versions = (versions.withColumn("_p", bucket_floor("bucket", period))
-                        .join(periods, "_p", "left_semi").drop("_p"))
-        newest = Window.partitionBy("grain", "node_id", "bucket").orderBy(F.desc("batch"))
+        if partitions is not None:
+            versions = versions.join(partitions, "partition_date", "left_semi")
+        newest = Window.partitionBy("node_id", "bucket").orderBy(F.desc("batch"))
         return (versions.withColumn("_r", F.row_number().over(newest))
                 .filter(F.col("_r") == 1).drop("_r", "batch"))
 
     def rollups(self) -> DataFrame:
         """Every grain's buckets, each from its newest version."""
-        return self._newest().select(*MAINTAINED.fieldNames())
+        tables = [self._newest(g).select(F.lit(g.lower()).alias("grain"), "node_id", "bucket",
+                                         *VALUES) for g in PARTITION_OF]
+        return reduce(DataFrame.unionByName, tables)
 
 
-STORED = T.StructType(MAINTAINED.fields + [
-    T.StructField("sum_temp_n", T.DoubleType()),
-    T.StructField("sum_heater_n", T.DoubleType()),
-])
+def _buckets(readings: DataFrame, grain: str) -> DataFrame:
+    """The buckets of ``grain`` that ``readings`` fall into."""
+    return readings.select("node_id", bucket_floor("received_at", grain).alias("bucket")).distinct()
+
 
+def _partitions(buckets: DataFrame, grain: str, finer: str) -> DataFrame:
+    """Partitions of the ``finer`` table that hold parts of these buckets of ``grain``; a
+    week may reach into a second month."""
+    last = bucket_ceil("bucket", grain) - F.expr("INTERVAL 1 SECOND")
+    ends = [F.to_date(bucket_floor(t, PARTITION_OF[finer])) for t in (F.col("bucket"), last)]
+    return buckets.select(F.explode(F.array(*ends)).alias("partition_date")).distinct()
 
-def _union(parts):
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
+def _minutes(readings: DataFrame) -> DataFrame:
+    """Minute buckets of unique readings, with their count-weighted sums."""
+    n, ratio = F.col("num_records"), F.col("heater_ratio").cast("double")
+    return (R.rollup_minute(readings, collapse_repeats=False)
+            .select("node_id", F.col("ts").alias("bucket"), "num_records", "inside_temp_min",
+                    "inside_temp_max", "inside_temp_avg", ratio.alias("heater_ratio"),
+                    (F.col("inside_temp_avg") * n).alias("sum_temp_n"),
+                    (ratio * n).alias("sum_heater_n")))
 
-def _with_sums(minutes: DataFrame, grain: str) -> DataFrame:
-    """A coarse rollup from minutes that also keeps its count-weighted sums."""
-    bucket = BUCKET_COLUMN[grain]
-    n = F.col("num_records")
-    return (minutes.withColumn(bucket, bucket_floor("ts", grain))
-            .groupBy("node_id", bucket)
-            .agg(F.sum(n).alias("num_records"),
+
+def _composed(parts: DataFrame) -> DataFrame:
+    """Buckets put together from the stored rows of a finer grain."""
+    return (parts.groupBy("node_id", "bucket")
+            .agg(F.sum("num_records").alias("num_records"),
                  F.min("inside_temp_min").alias("inside_temp_min"),
                  F.max("inside_temp_max").alias("inside_temp_max"),
-                 F.sum(F.col("inside_temp_avg") * n).alias("sum_temp_n"),
-                 F.sum(F.col("heater_ratio").cast("double") * n).alias("sum_heater_n"))
+                 F.sum("sum_temp_n").alias("sum_temp_n"),
+                 F.sum("sum_heater_n").alias("sum_heater_n"))
             .withColumn("inside_temp_avg", F.try_divide("sum_temp_n", "num_records"))
             .withColumn("heater_ratio", F.try_divide("sum_heater_n", "num_records")))
-
-
-def _compose_days(days: DataFrame, grain: str) -> DataFrame:
-    """Week or month buckets from stored day rows and their weighted sums."""
-    n = F.col("num_records")
-    out = (days.groupBy("node_id", bucket_floor("bucket", grain).alias("bucket"))
-           .agg(F.sum(n).alias("num_records"),
-                F.min("inside_temp_min").alias("inside_temp_min"),
-                F.max("inside_temp_max").alias("inside_temp_max"),
-                F.sum("sum_temp_n").alias("sum_temp_n"),
-                F.sum("sum_heater_n").alias("sum_heater_n")))
-    return out.select(F.lit(grain.lower()).alias("grain"), "node_id", "bucket", "num_records",
-                      "inside_temp_min", "inside_temp_max",
-                      F.try_divide("sum_temp_n", "num_records").alias("inside_temp_avg"),
-                      F.try_divide("sum_heater_n", "num_records").alias("heater_ratio"),
-                      "sum_temp_n", "sum_heater_n")
-
-
-def _as_rows(df: DataFrame, grain: str) -> DataFrame:
-    sums = [F.col(c) if c in df.columns else F.lit(None).cast("double").alias(c)
-            for c in ("sum_temp_n", "sum_heater_n")]
-    return df.select(F.lit(grain.lower()).alias("grain"), "node_id",
-                     F.col(BUCKET_COLUMN[grain]).alias("bucket"), "num_records",
-                     "inside_temp_min", "inside_temp_max", "inside_temp_avg",
-                     F.col("heater_ratio").cast("double").alias("heater_ratio"), *sums)
-
