@@ -1,9 +1,9 @@
 """Data-quality and statistical summaries of stored readings.
 
-Daily summaries collapse exact repeats and summarise in one pass: rows are hashed on
-``(node_id, day)`` once, which serves both the repeat collapse (keyed by node, day and
-time) and the per node-day summary; only the small per node-day rows move again to be
-summed per day. Distinct-node counts can be exact or HyperLogLog estimates.
+Daily summaries first collapse exact repeats, with rows hashed on ``(node_id, minute)``, so
+a busy node's day spreads over many tasks. The day's figures are then aggregated in part by
+each of them, and only those small rows move again. Distinct-node counts can be exact or
+HyperLogLog estimates.
 """
 
 from __future__ import annotations
@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermofleet.functions.timegrid import partition_date, seconds_between
+from thermofleet.functions.timegrid import bucket_floor, partition_date, seconds_between
 
 
-def _by_node_day(raw: DataFrame) -> DataFrame:
-    """Readings hashed by (node_id, day) with their copy counts; one row per reading."""
-    rows = raw.withColumn("day", partition_date("received_at")).repartition("node_id", "day")
-    return (rows.groupBy("node_id", "day", "received_at")
+def _unique_readings(raw: DataFrame) -> DataFrame:
+    """One row per reading, with its UTC day and its copy count."""
+    rows = (raw.withColumns({"day": partition_date("received_at"),
+                             "minute": bucket_floor("received_at", "Minute")})
+            .repartition("node_id", "minute"))
+    return (rows.groupBy("node_id", "minute", "day", "received_at")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.first("inside_temp").alias("inside_temp"),
                  F.first("heater_on").alias("heater_on"),
@@ -26,7 +28,7 @@ def _by_node_day(raw: DataFrame) -> DataFrame:
 
 def readings_quality_daily(raw: DataFrame) -> DataFrame:
     """Per UTC day: stored rows, readings, repeats, nulls, partition mismatches, nodes."""
-    per_node = (_by_node_day(raw).groupBy("day", "node_id")
+    per_node = (_unique_readings(raw).groupBy("day", "node_id")
                 .agg(F.sum("copies").alias("stored_rows"),
                      F.count(F.lit(1)).alias("readings"),
                      F.count_if(F.col("inside_temp").isNull()).alias("null_temp"),
@@ -45,7 +47,7 @@ def readings_quality_daily(raw: DataFrame) -> DataFrame:
 
 def approx_active_nodes_daily(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: exact reading count and a HyperLogLog estimate of distinct nodes."""
-    per = _by_node_day(raw)
+    per = _unique_readings(raw)
     return (per.groupBy("day")
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.approx_count_distinct("node_id", rsd).alias("approx_nodes")))
@@ -53,7 +55,7 @@ def approx_active_nodes_daily(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_temp_quantiles_daily(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per node and day: count of non-null temperatures and approximate p05, p50, p95."""
-    per = _by_node_day(raw)
+    per = _unique_readings(raw)
     q = F.percentile_approx("inside_temp", [0.05, 0.5, 0.95], accuracy)
     out = (per.groupBy("node_id", "day")
            .agg(F.count("inside_temp").alias("n"), q.alias("_q")))
@@ -64,26 +66,22 @@ def approx_temp_quantiles_daily(raw: DataFrame, accuracy: int = 10000) -> DataFr
 def next_reading(readings: DataFrame, max_gap_s: float) -> DataFrame:
     """Each reading with the node's next reading, when it is at most ``max_gap_s`` later.
 
-    The next reading is found inside ``(node_id, day)`` windows; a day's last reading
-    takes the first reading of the following day, which is the only place a successor
-    within ``max_gap_s`` (under a day) can be. Columns ``next_at`` and ``next_temp``.
+    The next reading is found inside ``(node_id, hour)`` windows; an hour's last reading
+    takes the first reading of the following hour, which is the only place a successor
+    within ``max_gap_s`` (up to an hour) can be. Columns ``next_at`` and ``next_temp``.
     """
-    if max_gap_s >= 86400:
-        raise ValueError("next_reading stitches adjacent days only; max_gap_s must be < 1 day")
-    r = readings.withColumn("day", partition_date("received_at"))
-    w = Window.partitionBy("node_id", "day").orderBy("received_at")
-    nxt = F.lead(F.struct(F.col("received_at").alias("t"), F.col("inside_temp").alias("v"))
-                 ).over(w)
-    local = r.withColumn("_n", nxt)
-    firsts = (r.groupBy("node_id", "day")
-              .agg(F.min(F.struct(F.col("received_at").alias("t"),
-                                  F.col("inside_temp").alias("v"))).alias("_f"))
-              .select("node_id", F.date_sub("day", 1).alias("day"), "_f"))
-    stitched = local.join(firsts, ["node_id", "day"], "left")
-    succ = F.coalesce(F.col("_n"), F.col("_f"))
-    return stitched.select(
-        *[c for c in readings.columns],
-        succ["t"].alias("next_at"), succ["v"].alias("next_temp"))
+    if max_gap_s > 3600:
+        raise ValueError("next_reading looks one hour ahead; max_gap_s must be at most 3600")
+    reading = F.struct(F.col("received_at").alias("t"), F.col("inside_temp").alias("v"))
+    r = readings.withColumn("_hour", bucket_floor("received_at", "Hour"))
+    w = Window.partitionBy("node_id", "_hour").orderBy("received_at")
+    firsts = (r.groupBy("node_id", "_hour").agg(F.min(reading).alias("_first"))
+              .withColumn("_hour", F.col("_hour") - F.expr("INTERVAL 1 HOUR")))
+    stitched = (r.withColumn("_next", F.lead(reading).over(w))
+                .join(firsts, ["node_id", "_hour"], "left"))
+    following = F.coalesce("_next", "_first")
+    return stitched.select(*readings.columns, following["t"].alias("next_at"),
+                           following["v"].alias("next_temp"))
 
 
 def heating_rate_fit(readings: DataFrame, min_gap_s: float = 10.0, max_gap_s: float = 120.0
@@ -116,7 +114,7 @@ FAULT_VALUES = (85.0, -127.0)
 def fault_readings_daily(raw: DataFrame) -> DataFrame:
     """Per node and UTC day: readings, readings at a sensor fault value, their share, and
     the first and last fault of the day."""
-    per = _by_node_day(raw)
+    per = _unique_readings(raw)
     fault = F.col("inside_temp").isin(*[F.lit(v).cast("float") for v in FAULT_VALUES])
     out = (per.groupBy("node_id", "day")
            .agg(F.count(F.lit(1)).alias("readings"),
