@@ -37,21 +37,49 @@ def documents(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, n_words string").repartition(3)
 
 
-def test_near_duplicates_equal_brute_force(spark, texts):
+def near_copies_by_brute_force(texts):
+    """Per text: size of its set of 3-word shingles, and the first text that links reach."""
     def shingles(text):
         w = WORD.findall((text or "").lower())
         return {tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} if w else set()
 
     sets = [shingles(t) for t in texts]
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+             if a and b and 100 * len(a & b) >= 90 * len(a | b)]
     group = list(range(len(texts)))
     for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 90 * len(a | b):
-                    group[i] = group[j] = min(group[i], group[j])
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+def near_copies(spark, texts):
     got = jaccard_join.near_duplicates(documents(spark, texts), width=3, percent=90).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {
-        i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert len(got) == len(texts)
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in got}
+
+
+def test_near_duplicates_equal_brute_force(spark, texts):
+    assert near_copies(spark, texts) == near_copies_by_brute_force(texts)
+
+
+def test_long_near_copies_equal_brute_force(spark):
+    """Long texts, on both sides of the size from which sets have a finer bitmap, with copies
+    close to the least similarity."""
+    pick = random.Random(8)
+    words = [f"w{i}" for i in range(20_000)]
+    texts = []
+    for size in (1000, 1026, 1060, 3000):
+        base = pick.choices(words, k=size)
+        texts.append(" ".join(base))
+        for share in (0.005, 0.015, 0.017, 0.018, 0.02, 0.03, 0.06):
+            copy = list(base)
+            for at in pick.sample(range(size), int(share * size)):
+                copy[at] = pick.choice(words)
+            texts.append(" ".join(copy[:size - pick.randrange(8)]))
+    expected = near_copies_by_brute_force(texts)
+    assert 4 < len({group for _, group in expected.values()}) < len(texts)
+    assert near_copies(spark, texts) == expected
 
 
 def test_removed_words_equal_brute_force(spark, texts):

@@ -7,9 +7,10 @@ counters, and a pair is verified only if it shares that many prefix shingles.
 
 Documents with equal sets are one class from the start. Then each class is compared with the
 one most central document that shares its prefix, which joins large groups of near copies in
-linear work; after that, only pairs that are still apart are compared. Each set has a bitmap of
-the parities of its shingles by hash class; two bitmaps never differ in more bits than the sets
-differ in shingles, which rules out pairs that are alike but not similar enough.
+linear work; after that, only pairs that are still apart and not yet compared are. Each set has a
+bitmap of the parities of its shingles by hash class; two bitmaps never differ in more bits than
+the sets differ in shingles, which rules out pairs that are alike but not similar enough. Large
+sets may differ in more shingles than that bitmap has bits, so they have a finer one besides.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ _COUNTERS = 1 << 18
 _MOST_MATCHES = 8
 _VERIFY_COST = 10.0
 _LONGS = 8  # of a parity bitmap
+_FINE_LONGS = 32  # of the finer one
+_LARGE = 1024  # shingles from which a set has the finer one
 
 
 def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
@@ -86,17 +89,24 @@ def adaptive_prefix(shingles: np.ndarray, counts: np.ndarray, usual: float,
     return shingles[order[:n - least + best]], best
 
 
-def parity_bitmaps(flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """One row of ``_LONGS`` numbers per set: which hash classes hold an odd count of it."""
-    classes = 64 * _LONGS
+def parity_bitmaps(flat: np.ndarray, sizes: np.ndarray, longs: int) -> np.ndarray:
+    """One row of ``longs`` numbers per set: which hash classes hold an odd count of it."""
+    classes = 64 * longs
     slot = (mix(flat ^ np.uint64(3)) % np.uint64(classes)).astype(np.int64)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     odd = np.bincount(owner * classes + slot, minlength=len(sizes) * classes) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64).reshape(len(sizes), _LONGS)
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(len(sizes), longs)
+
+
+def _fine_bitmap(shingles: np.ndarray) -> np.ndarray | None:
+    """The finer bitmap of a large set."""
+    if len(shingles) < _LARGE:
+        return None
+    return parity_bitmaps(shingles, np.array([len(shingles)]), _FINE_LONGS)[0]
 
 
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per row: doc_id, size of its set, two sums that identify the set, prefix, matches, bitmap."""
+    """Per row: doc_id, size of its set, two sums that identify the set, prefix, matches, bitmaps."""
     counts = count_shingles(docs, width)
     held = docs.sparkSession.sparkContext.broadcast(counts)
 
@@ -115,12 +125,13 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 [*columns, pa.array(np.diff(at)), *[pa.array(signed(s[at[1:]] - s[at[:-1]])) for s in sums],
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(prefix)),
                  pa.array([h[1] for h in heads], pa.int32()),
-                 pa.array(list(parity_bitmaps(flat, np.diff(at))), pa.list_(pa.int64()))],
-                ["doc_id", "n", "sum1", "sum2", "prefix", "matches", "bitmap"])
+                 pa.array(list(parity_bitmaps(flat, np.diff(at), _LONGS)), pa.list_(pa.int64())),
+                 pa.array([_fine_bitmap(s) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "n", "sum1", "sum2", "prefix", "matches", "bitmap", "fine"])
 
     return docs.select("doc_id", "text").mapInArrow(
         work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n long, sum1 long, "
-              "sum2 long, prefix array<long>, matches int, bitmap array<long>")
+              "sum2 long, prefix array<long>, matches int, bitmap array<long>, fine array<long>")
 
 
 def _possible(percent: int) -> Column:
@@ -134,9 +145,15 @@ def _possible(percent: int) -> Column:
 def _alike(percent: int) -> Column:
     """Whether the bitmaps of x and y leave room for enough overlap."""
     both = F.col("x.n") + F.col("y.n")
+
+    def room(apart: Column) -> Column:
+        return (100 + percent) * (both - apart) >= 2 * percent * both
+
     apart = sum((F.bit_count(F.col(f"x.b{i}").bitwiseXOR(F.col(f"y.b{i}"))) for i in range(_LONGS)),
                 F.lit(0))
-    return (100 + percent) * (both - apart) >= 2 * percent * both
+    fine = F.aggregate(F.zip_with("x.fine", "y.fine", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+                       F.lit(0), lambda total, bits: total + bits)
+    return room(apart) & F.coalesce(room(fine), F.lit(True))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -177,7 +194,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     same = ["n", "sum1", "sum2"]
     classes = rows.filter("n > 0 and doc_id is not null").groupBy(*same).agg(
         F.min("doc_id").alias("rep"), F.first("prefix").alias("prefix"),
-        F.first("matches").alias("matches"), F.first("bitmap").alias("bitmap"))
+        F.first("matches").alias("matches"), F.first("bitmap").alias("bitmap"),
+        F.first("fine").alias("fine"))
     postings = classes.select("rep", "n", "matches",
                               F.posexplode("prefix").alias("place", "token"))
     common = stored(postings.groupBy("token").agg(F.count("*").alias("df")).filter("df > 1")
@@ -201,12 +219,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     apart = (labelled.groupBy("token").agg(F.min("component").alias("lo"),
                                            F.max("component").alias("hi"))
              .filter("lo != hi").select("token"))
-    bitmaps = classes.select("rep", *[F.get("bitmap", F.lit(i)).alias(f"b{i}") for i in range(_LONGS)])
-    labelled = stored(labelled.join(apart, "token").join(bitmaps, "rep"), "jaccard_apart")
+    bitmaps = classes.select("rep", "fine",
+                             *[F.get("bitmap", F.lit(i)).alias(f"b{i}") for i in range(_LONGS)])
+    compared = stars.select(F.col("a").alias("rep"), F.col("b").alias("centre"))
+    labelled = stored(labelled.join(apart, "token").join(bitmaps, "rep").join(compared, "rep", "left")
+                      .withColumn("centre", F.coalesce("centre", "rep")), "jaccard_apart")
     pairs = stored(
         labelled.alias("x").join(
             labelled.alias("y"), (F.col("x.token") == F.col("y.token")) & _possible(percent)
-            & _alike(percent) & (F.col("x.rep") < F.col("y.rep")) & (F.col("x.component") != F.col("y.component")))
+            & (F.col("x.rep") < F.col("y.rep")) & (F.col("x.component") != F.col("y.component"))
+            & (F.col("x.centre") != F.col("y.rep")) & (F.col("y.centre") != F.col("x.rep"))
+            & _alike(percent))
         .groupBy(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
         .agg(F.count("*").alias("shared"),
              F.first(F.least("x.matches", "y.matches")).alias("least"))
