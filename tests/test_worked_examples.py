@@ -97,3 +97,26 @@ def test_heating_rates_of_neighbouring_readings(spark):
     [got] = quality.heating_rate_fit(raw).collect()
     assert (got.n_off, got.n_on) == (1, 1)
     assert (got.a, got.b) == pytest.approx((-60.0, 180.0))
+
+
+def test_ranges_of_history_requests(spark):
+    now = ts(2025, 1, 8, 12, 30)   # a Wednesday
+    requests = spark.createDataFrame([
+        (1, None, None, None),
+        (2, "Minute", None, None),
+        (3, "Week", ts(2025, 1, 1), ts(2025, 1, 6)),
+        (4, "Month", None, ts(2025, 1, 31, 12)),
+        (5, "hour", None, None),
+        (6, "Day", ts(2025, 1, 7, 1), ts(2025, 1, 3)),
+    ], "request_id long, step string, range_from timestamp, range_to timestamp")
+    requests = requests.withColumns({"node_id": F.lit(7).cast("long"), "requested_at": F.lit(now)})
+    shown = [F.date_format(c, "MM-dd HH:mm").alias(c)
+             for c in ("range_start", "range_end", "range_end_compat")]
+    got = series.resolve_ranges(requests).select("request_id", "grain", *shown).collect()
+    assert {r.request_id: tuple(r)[1:] for r in got} == {
+        1: ("Hour", "01-07 12:00", "01-08 13:00", "01-08 13:00"),
+        2: ("Minute", "01-08 11:30", "01-08 12:31", "01-08 12:31"),
+        3: ("Week", "12-30 00:00", "01-13 00:00", "01-13 00:00"),
+        4: ("Month", "02-01 00:00", "02-01 00:00", "01-31 00:00"),  # from 2024, a leap year
+        5: (None, None, None, None),
+        6: ("Day", "01-07 00:00", "01-04 00:00", "01-04 00:00")}
