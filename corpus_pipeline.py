@@ -26,12 +26,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, location: str) ->
             .select(*[lang if c == "lang" else c for c in docs.columns]))
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number that names each row by id and text, for ids may be missing or clash."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Rows that repeat an
-    id are one document; rows without an id are dropped."""
-    kept = (jaccard_join.near_duplicates(docs).filter("doc_id = component_id")
-            .select("doc_id").distinct())
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies, one without an id
+    only where none has one. Rows that repeat both id and text are one document."""
+    keyed = _with_row_key(docs)
+    groups = (jaccard_join.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias("row_key"), "component_id").distinct())
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = (keyed.select("row_key", "doc_id").distinct().join(groups, "row_key")
+            .groupBy("component_id").agg(first.alias("first")).select("first.row_key"))
+    return keyed.join(kept, "row_key").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -45,8 +54,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     items = spark.read.parquet(table_path(location, "benchmark"))
-    leaks = decontaminate.find_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _with_row_key(docs)
+    leaks = (decontaminate.find_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"), items)
+             .select(F.col("doc_id").alias("row_key")).distinct())
+    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
