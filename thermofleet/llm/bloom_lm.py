@@ -1,9 +1,11 @@
-"""A word language model whose pair counts live in one log-frequency Bloom filter.
+"""A word language model whose pair counts live in a log-frequency Bloom filter.
 
-The filter has a fixed size. A pair of words seen c times in training is stored at the levels
-1 to 1 + log2(c); asking level after level until one is missing gives its count to a factor of
-two. Single-word counts are exact: each block of documents sends its distinct words to the
-tasks that count them and gets the totals back, so no task needs the whole vocabulary.
+A pair of words seen c times in training is stored at the levels 1 to 1 + log2(c); asking level
+after level until one is missing gives its count to a factor of two. The filter has one part for
+each range of hashes, with room for every pair of that range, so it grows with the text. No task
+needs the whole of it, nor the whole vocabulary: each block of documents sends its distinct words
+and pairs to the tasks that count them, and gets exact totals of the words and the pairs' levels
+back.
 
 A word's probability mixes its share after the word before it, from the filter, with its share
 of all words. Words never seen in training are one class, which gets the share that words seen
@@ -28,7 +30,7 @@ _END = np.uint64(0x5851F42D4C957F2D)
 _BLOCK_TOKENS = 2_000_000
 _PROBES = 3
 _BITS_PER_ENTRY = 8
-_TOTALS = -1  # block number of the rows that hold a range's share of the model
+_TOTALS = -1  # block number of the rows that hold a range's totals
 
 
 @dataclass
@@ -40,11 +42,18 @@ class Block:
     lengths: np.ndarray
     tokens: np.ndarray
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of each token with the one before it, and whether there is one."""
-        inner = np.ones(len(self.tokens), dtype=bool)
-        inner[np.cumsum(self.lengths) - self.lengths] = False
-        return np.append(np.uint64(0), chained(self.tokens, 2)), inner
+
+def _pairs(tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each token with the one before it in its document, and which tokens have one."""
+    inner = np.ones(len(tokens), dtype=bool)
+    inner[np.cumsum(lengths) - lengths] = False
+    return chained(tokens, 2)[inner[1:]], inner
+
+
+def _counted(values: np.ndarray, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and how often each is ``learnt``."""
+    distinct, own = np.unique(values, return_inverse=True)
+    return distinct, np.bincount(own[learnt], minlength=len(distinct))
 
 
 def _blocks(batches) -> Iterator[Block]:
@@ -89,12 +98,9 @@ def _ask(docs: DataFrame, ranges: int) -> DataFrame:
         for block in _blocks(batches):
             learnt = ~block.columns[1].to_numpy(zero_copy_only=False).astype(bool)
             train = np.repeat(learnt, block.lengths)
-            words = np.unique(block.tokens)
-            counts = np.zeros(len(words), dtype=np.int64)
-            seen, n = np.unique(block.tokens[train], return_counts=True)
-            counts[np.searchsorted(words, seen)] = n
-            pairs, inner = block.pairs()
-            pairs, times = np.unique(pairs[inner & train], return_counts=True)
+            words, counts = _counted(block.tokens, train)
+            pairs, inner = _pairs(block.tokens, block.lengths)
+            pairs, times = _counted(pairs, train[inner])
             edges = np.arange(ranges + 1)
             w = np.searchsorted(_range_of(words, ranges), edges)
             p = np.searchsorted(_range_of(pairs, ranges), edges)
@@ -113,81 +119,72 @@ def _ask(docs: DataFrame, ranges: int) -> DataFrame:
                                  "pairs binary, times binary")
 
 
-_ANSWER = "part int, block long, counts binary, bits binary, total long, known long, once long"
+_ANSWER = ("part int, block long, words binary, counts binary, levels binary, total long, "
+           "known long, once long")
 
 
 def _joined(table: pa.Table, column: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(column).to_pylist()), dtype=kind)
 
 
-def _answer(table: pa.Table, bits: int) -> pa.Table:
-    """Totals of a range's words for every block that asked, and the range's filter part."""
-    sizes = [len(x) // 8 for x in table.column("words").to_pylist()]
-    words, own = np.unique(_joined(table, "words", np.uint64), return_inverse=True)
-    totals = np.zeros(len(words), dtype=np.int64)
-    np.add.at(totals, own, _joined(table, "counts", np.int64))
-    answers = np.split(totals[own], np.cumsum(sizes)[:-1])
-
-    pairs, times = _joined(table, "pairs", np.uint32), _joined(table, "times", np.uint32)
-    order = np.argsort(pairs, kind="stable")
-    pairs, times = pairs[order], times[order].astype(np.int64)
-    first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])) if len(pairs) else order
-    pairs = pairs[first].astype(np.uint64)
-    level = np.log2(np.add.reduceat(times, first)).astype(np.int64) + 1 if len(first) else first
-    least = 2
-    while level[level >= least].sum() * _BITS_PER_ENTRY > bits:
-        least += 1
-    pairs, level = pairs[level >= least], level[level >= least]
-    table_bits = np.zeros(bits, dtype=bool)
-    for k in range(1, int(level.max(initial=0)) + 1):
-        for place in _places(pairs[level >= k], k, bits):
-            table_bits[place] = True
-    rows = len(sizes)
-    part = table.column("part")[0].as_py()
-    return pa.table({
-        "part": pa.array([part] * (rows + 1), pa.int32()),
-        "block": pa.array([*table.column("block").to_pylist(), _TOTALS], pa.int64()),
-        "counts": pa.array([*[a.tobytes() for a in answers], None], pa.binary()),
-        "bits": pa.array([None] * rows + [np.packbits(table_bits).tobytes()], pa.binary()),
-        "total": pa.array([None] * rows + [int(totals.sum())], pa.int64()),
-        "known": pa.array([None] * rows + [int((totals > 0).sum())], pa.int64()),
-        "once": pa.array([None] * rows + [int((totals == 1).sum())], pa.int64())})
-
-
 class PairFilter:
-    """The whole filter: one part of ``bits`` bits for each range of pair hashes."""
+    """The pairs of one range of hashes, each at the levels up to its own."""
 
-    def __init__(self, parts: list[bytes], bits: int):
-        self.parts, self.bits = len(parts), bits
-        self.table = np.frombuffer(b"".join(parts), dtype=np.uint8)
+    def __init__(self, pairs: np.ndarray, level: np.ndarray):
+        self.bits = max(64, _BITS_PER_ENTRY * int(level.sum()))
+        self.table = np.zeros(self.bits, dtype=bool)
+        for k in range(1, int(level.max(initial=0)) + 1):
+            for place in _places(pairs[level >= k], k, self.bits):
+                self.table[place] = True
 
     def levels(self, pairs: np.ndarray) -> np.ndarray:
         """How many levels in a row each pair is found at, from the first."""
         level = np.zeros(len(pairs), dtype=np.uint8)
-        left = np.arange(len(pairs))
-        start = _range_of(pairs, self.parts) * np.uint64(self.bits)
-        low = pairs & np.uint64(0xFFFFFFFF)
+        left, k = np.arange(len(pairs)), 1
         while len(left):
-            k = int(level[left[0]]) + 1
             hit = np.ones(len(left), dtype=bool)
-            for place in _places(low[left], k, self.bits):
-                at = start[left] + place
-                shift = np.uint8(7) - (at & np.uint64(7)).astype(np.uint8)
-                hit &= (self.table[at >> np.uint64(3)] >> shift) & np.uint8(1) > 0
+            for place in _places(pairs[left], k, self.bits):
+                hit &= self.table[place]
             left = left[hit]
             level[left] = k
+            k += 1
         return level
 
 
-def _coded(docs: DataFrame, held) -> DataFrame:
-    """Per document: its tokens as places in its block's word list, and its pairs' levels."""
+def _answer(table: pa.Table) -> pa.Table:
+    """Totals of a range's words and levels of its pairs, for every block that asked."""
+    def split(values, column, width):
+        sizes = [len(x) // width for x in table.column(column).to_pylist()]
+        return [part.tobytes() for part in np.split(values, np.cumsum(sizes)[:-1])]
+
+    words, own = np.unique(_joined(table, "words", np.uint64), return_inverse=True)
+    totals = np.zeros(len(words), dtype=np.int64)
+    np.add.at(totals, own, _joined(table, "counts", np.int64))
+    counts = split(totals[own], "words", 8)
+
+    pairs, own = np.unique(_joined(table, "pairs", np.uint32), return_inverse=True)
+    times = np.bincount(own, weights=_joined(table, "times", np.uint32), minlength=len(pairs))
+    pairs, level = pairs.astype(np.uint64), np.frexp(times)[1]  # 1 + log2, and 0 for none
+    levels = split(PairFilter(pairs[level > 0], level[level > 0]).levels(pairs)[own], "pairs", 4)
+
+    rows = table.num_rows
+    return pa.table({
+        "part": pa.array([table.column("part")[0].as_py()] * (rows + 1), pa.int32()),
+        "block": pa.array([*table.column("block").to_pylist(), _TOTALS], pa.int64()),
+        "words": pa.array([*table.column("words").to_pylist(), None], pa.binary()),
+        "counts": pa.array([*counts, None], pa.binary()),
+        "levels": pa.array([*levels, None], pa.binary()),
+        "total": pa.array([None] * rows + [int(totals.sum())], pa.int64()),
+        "known": pa.array([None] * rows + [int((totals > 0).sum())], pa.int64()),
+        "once": pa.array([None] * rows + [int((totals == 1).sum())], pa.int64())})
+
+
+def _coded(docs: DataFrame) -> DataFrame:
+    """Per document: its tokens as places in its block's word list."""
     def work(batches):
-        pair_filter = PairFilter(*held.value)
         for block in _blocks(batches):
             _, places = np.unique(block.tokens, return_inverse=True)
             places = places.astype(np.int32)
-            pairs, inner = block.pairs()
-            levels = np.where(inner, pair_filter.levels(pairs), 0).astype(np.uint8)
             ends = np.cumsum(block.lengths).tolist()
             begins = [0, *ends[:-1]]
             for a in range(0, len(ends), 1000):
@@ -195,65 +192,65 @@ def _coded(docs: DataFrame, held) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(cut), block.number)),
                      *[c.slice(a, len(cut)) for c in block.columns],
-                     pa.array([places[x:y].tobytes() for x, y in cut]),
-                     pa.array([levels[x:y].tobytes() for x, y in cut])],
-                    ["block", "doc_id", "held_out", "places", "levels"])
+                     pa.array([places[x:y].tobytes() for x, y in cut])],
+                    ["block", "doc_id", "held_out", "places"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(work, f"block long, doc_id {kind}, held_out boolean, places binary, "
-                                 "levels binary")
+    return docs.mapInArrow(work, f"block long, doc_id {kind}, held_out boolean, places binary")
 
 
-def score_texts(docs: DataFrame, filter_bytes: int = 1 << 24, pair_weight: float = 0.1) -> DataFrame:
+def score_texts(docs: DataFrame, pair_weight: float = 0.1) -> DataFrame:
     """``docs`` (doc_id, text, held_out) with model scores; rows held out teach nothing.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (log10 of add-one smoothed single words) and score (log10 of the model). A null
     text is an empty one, whose only token is the end; a null ``held_out`` counts as false.
-    ``filter_bytes`` bounds the filter: when the pairs don't fit, the rarest are left out.
     The input must come in the same partitions whenever it is read, as files do.
     """
     rows = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     ranges = max(16, rows.rdd.getNumPartitions())
-    bits = 8 * max(64, filter_bytes // ranges)
-    answers = stored(_ask(rows, ranges).groupBy("part").applyInArrow(
-        lambda table: _answer(table, bits), _ANSWER), "language_model")
-    model = {r["part"]: r for r in answers.filter(F.col("block") == _TOTALS).drop("counts").collect()}
-    empty = bytes(bits // 8)
-    parts = [bytes(model[r]["bits"]) if r in model else empty for r in range(ranges)]
-    total, known, once = (sum(r[k] for r in model.values()) for k in ("total", "known", "once"))
-    held = docs.sparkSession.sparkContext.broadcast((parts, bits))
+    answers = stored(_ask(rows, ranges).groupBy("part").applyInArrow(_answer, _ANSWER),
+                     "language_model")
+    model = answers.filter(F.col("block") == _TOTALS).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "known", "once")])
+    total, known, once = model.first()
     unseen = max(once, 1) / max(total, 1)
 
     def score(coded: pa.Table, answer: pa.Table) -> pa.Table:
         order = np.argsort(answer.column("part").to_numpy())
-        blobs = answer.column("counts").to_pylist()
-        counts = np.frombuffer(b"".join(blobs[i] for i in order), dtype=np.int64)
+
+        def joined(column, kind):
+            blobs = answer.column(column).to_pylist()
+            return np.frombuffer(b"".join(blobs[i] for i in order), dtype=kind)
+
+        words, counts = joined("words", np.uint64), joined("counts", np.int64)
         places = [np.frombuffer(x, dtype=np.int32) for x in coded.column("places").to_pylist()]
-        starts = np.cumsum([0] + [len(p) for p in places])[:-1]
+        lengths = np.array([len(p) for p in places])
+        starts = np.cumsum(lengths) - lengths
         flat = np.concatenate(places)
         if flat.max() + 1 != len(counts):
             raise ValueError("the documents came in other partitions than before")
-        levels = _joined(coded, "levels", np.uint8).astype(np.int64)
+        pairs, inner = _pairs(words[flat], lengths)
+        levels = np.zeros(len(flat), dtype=np.int64)
+        levels[inner] = joined("levels", np.uint8)[np.unique(pairs, return_inverse=True)[1]]
         alone = np.where(counts > 0, (1 - unseen) * counts / max(total, 1), unseen)[flat]
         base = np.log10((counts + 1) / (total + known + 1))[flat]
         own = counts[flat]
         before = np.append(1, own[:-1])
         together = np.where(levels > 0, (3 * 2.0 ** (levels - 1) - 1) / 2, 0)
         share = np.minimum(together / np.maximum(before, 1), 1)
-        inner = np.ones(len(flat), dtype=bool)
-        inner[starts] = False
         mixed = np.where(inner & (before > 0), pair_weight * share + (1 - pair_weight) * alone, alone)
         return pa.table({
             "doc_id": coded.column("doc_id"), "held_out": coded.column("held_out"),
-            "n_tokens": np.array([len(p) for p in places], dtype=np.int64),
+            "n_tokens": lengths,
             "n_known": np.add.reduceat((own > 0).astype(np.int64), starts),
             "train_tokens": np.full(len(places), total, dtype=np.int64),
             "base_score": np.add.reduceat(base, starts),
             "score": np.add.reduceat(np.log10(mixed), starts)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (_coded(rows, held).groupBy("block").cogroup(
-        answers.filter(F.col("block") != _TOTALS).select("block", "part", "counts").groupBy("block"))
+    return (_coded(rows).groupBy("block").cogroup(
+        answers.filter(F.col("block") != _TOTALS)
+        .select("block", "part", "words", "counts", "levels").groupBy("block"))
         .applyInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, "
                              "train_tokens long, base_score double, score double"))
