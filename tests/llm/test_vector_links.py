@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from thermofleet.llm import hnsw
 from thermofleet.llm.vector_links import link_vectors
 
 
@@ -25,3 +26,19 @@ def test_links_equal_brute_force(spark):
     for i in range(len(unit)):
         assert (got[i].n_links, got[i].component_id) == (linked[i].sum() - 1, group[i])
     assert all(got[i].n_links == 0 and got[i].kept for i in range(len(unit), len(rows)))
+
+
+def test_rare_near_copies_in_a_full_shard():
+    """50000 vectors without near copies among them, asked for by copies of a few."""
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(50_000, 64)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    asked = draw.normal(size=(1064, 64)).astype(np.float32)
+    asked[64:] = vectors[:1000] + 0.038 * asked[64:]  # the first 64 are near none
+    asked /= np.linalg.norm(asked, axis=1, keepdims=True)
+    true = (asked @ vectors.T >= 0.95).sum()
+    assert true > 500
+    levels = hnsw.build(vectors)
+    beam = hnsw.least_beam(vectors, levels, 0.95, 0.99)
+    found, _ = hnsw.within(vectors, levels, asked, 0.95, 0.99, beam)
+    assert len(found) >= 0.98 * true

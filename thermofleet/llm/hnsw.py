@@ -136,16 +136,42 @@ def descend(vectors: np.ndarray, levels: list[np.ndarray], asked: np.ndarray,
     return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
+def least_beam(vectors: np.ndarray, levels: list[np.ndarray], least: float, recall: float,
+               planted: int = 1024) -> int:
+    """The beam that finds at least ``recall`` of the nodes from near copies of them.
+
+    The copies are made for this, at similarity ``least`` in random directions, so it also
+    holds for graphs whose own vectors have no near copies. A copy whose whole beam is similar
+    enough counts as found, since ``within`` asks it again with a wider one.
+    """
+    draw = np.random.default_rng(0)
+    nodes = draw.choice(len(vectors), min(planted, len(vectors)), replace=False)
+    own = vectors[nodes].astype(np.float64)
+    aside = draw.normal(size=own.shape)
+    aside -= np.einsum("nd,nd->n", aside, own)[:, None] * own
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    copies = (least * own + np.sqrt(1 - least ** 2) * aside).astype(np.float32)
+    beam = 32
+    while beam < len(vectors):
+        ids, near = descend(vectors, levels, copies, beam)
+        found = (ids == nodes[:, None]).any(axis=1) | (near >= least - 1e-5).all(axis=1)
+        if found.mean() >= recall:
+            break
+        beam *= 2
+    return beam
+
+
 def within(vectors: np.ndarray, levels: list[np.ndarray], asked: np.ndarray, least: float,
-           recall: float, audited: int = 64) -> tuple[np.ndarray, np.ndarray]:
+           recall: float, beam: int, audited: int = 64) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (asked, node) at similarity ``least`` or more.
 
-    A vector whose whole beam is similar enough is asked again with a wider one. Of the others,
+    The search starts with ``beam``, which ``least_beam`` finds for a graph. A vector whose
+    whole beam is similar enough is asked again with a wider one. Of the others,
     up to ``audited`` are compared with every node, and all beams widen until those have found
     at least ``recall`` of their pairs. A beam as wide as the graph ends both.
     """
     truth = (vectors @ asked[:audited].T >= least).sum(axis=0)
-    todo, beam, audit = np.arange(len(asked)), 32, True
+    todo, audit = np.arange(len(asked)), True
     pairs: list[tuple[np.ndarray, np.ndarray]] = []
     while len(todo):
         ids, near = descend(vectors, levels, asked[todo], min(beam, len(vectors)))

@@ -48,11 +48,13 @@ def _pack(table: pa.Table) -> pa.Table:
     return pa.table(_packed(table)[0], names=_NAMES)
 
 
-def _index(table: pa.Table) -> pa.Table:
+def _index(table: pa.Table, least: float, recall: float) -> pa.Table:
     columns, vectors = _packed(table)
-    levels = hnsw.build(vectors.astype(np.float32))
+    vectors = vectors.astype(np.float32)
+    levels = hnsw.build(vectors)
+    beam = pa.array([hnsw.least_beam(vectors, levels, least, recall)], pa.int32())
     links = pa.array([[level.astype(np.int32).tobytes() for level in levels]], pa.list_(pa.binary()))
-    return pa.table([*columns, links], names=[*_NAMES, "links"])
+    return pa.table([*columns, links, beam], names=[*_NAMES, "links", "beam"])
 
 
 def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +88,8 @@ def _links(blocks: DataFrame, shards: DataFrame, least: float, recall: float,
                 ids, copies, exact, quick, levels = held
                 own = np.frombuffer(row["ids"], dtype=np.int64)
                 asked = np.frombuffer(row["vectors"]).reshape(-1, row["dim"])
-                q, s = hnsw.within(quick, levels, asked.astype(np.float32), least - 1e-5, recall)
+                q, s = hnsw.within(quick, levels, asked.astype(np.float32), least - 1e-5, recall,
+                                   row["beam"])
                 same = np.concatenate([np.einsum("nd,nd->n", asked[q[i:i + 50_000]], exact[s[i:i + 50_000]])
                                        for i in range(0, len(q), 50_000)] or [np.zeros(0)]) >= least
                 same &= own[q] != ids[s]
@@ -99,7 +102,7 @@ def _links(blocks: DataFrame, shards: DataFrame, least: float, recall: float,
                      pa.array(np.concatenate((np.zeros(len(node), np.int64), n[some])))], ["a", "b", "n"])
 
     index = shards.select("dim", F.col("part").alias("shard"), F.col("ids").alias("s_ids"),
-                          F.col("copies").alias("s_copies"), F.col("vectors").alias("s_vectors"), "links")
+                          F.col("copies").alias("s_copies"), F.col("vectors").alias("s_vectors"), "links", "beam")
     wanted = blocks.join(shards.groupBy("dim").agg(F.collect_set("part").alias("all")), "dim").select(
         "dim", F.explode("all").alias("shard"), "ids", "vectors")
     return (wanted.repartition(tasks, "dim", "shard")
@@ -113,7 +116,8 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.99,
 
     Vectors link at a cosine of ``least`` or more in double precision. A vector that is null,
     empty, zero, or has a null or non-finite component links with nothing, and vectors of
-    different length never link. ``recall`` is what the beams must reach in the audits.
+    different length never link. ``recall`` is what the beams must reach in the audits, of which one
+    looks for planted near copies in every graph.
     """
     sound = F.expr("size(v) > 0 and not exists(v, x -> x is null or isnan(x) or abs(x) = "
                    "double('infinity')) and exists(v, x -> x <> 0)")
@@ -132,7 +136,9 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.99,
         return (distinct.select("id", "copies", "vector", "dim", part.alias("part"))
                 .repartition(4 * parts, "dim", "part").groupBy("dim", "part"))
 
-    index = stored(dealt(shards, 1).applyInArrow(_index, _BLOB + ", links array<binary>"), "vector_index")
+    index = stored(dealt(shards, 1).applyInArrow(
+        lambda table: _index(table, least, recall), _BLOB + ", links array<binary>, beam int"),
+        "vector_index")
     packed = stored(dealt(blocks, 2).applyInArrow(_pack, _BLOB), "vector_blocks")
     links = stored(_links(packed, index, least, recall, 4 * shards), "vector_links")
     groups = components(links.select("a", "b")).withColumnRenamed("node", "id")
