@@ -105,8 +105,7 @@ class RankOrder:
         if not len(found):
             return UNDETERMINED, 0.0
         grams, counts = np.unique(found, return_counts=True)
-        order = np.argsort(np.uint16(65535) - np.minimum(counts, 65535).astype(np.uint16),
-                           kind="stable")[:self.size]
+        order = np.argsort(-counts, kind="stable")[:self.size]
         top = grams[order]
         at = np.minimum(np.searchsorted(self.grams, top), len(self.grams) - 1)
         ranks = np.where((self.grams[at] == top)[:, None], self.ranks[at], -1)
