@@ -7,6 +7,7 @@ Hashes depend on the word alone, so they agree between tasks and runs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
@@ -16,18 +17,19 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _CHAIN = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _byte_values(fold_case: bool) -> np.ndarray:
+_SPACES = b"\t\n\x0b\x0c\r "
+
+
+@lru_cache
+def _byte_values(fold_case: bool, separators: bytes) -> np.ndarray:
     """Value of each byte in a word hash: 0 for separators, else above 0."""
     values = np.arange(1, 257, dtype=np.uint64)
     if fold_case:
         values[65:91] = values[97:123]
-    values[[9, 10, 11, 12, 13, 32]] = 0
+    values[list(separators)] = 0
     return values
 
 
-_VALUES = {fold: _byte_values(fold) for fold in (False, True)}
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the finaliser of SplitMix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -44,15 +46,17 @@ class Words:
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray  # index of each text's first word, and the total at the end
+    data: np.ndarray  # bytes of all texts, a space after each
+    begins: np.ndarray  # where each text begins in ``data``, and its length at the end
 
 
-def hash_words(texts: list[str], fold_case: bool) -> Words:
+def hash_words(texts: list[str], fold_case: bool, separators: bytes = _SPACES) -> Words:
     """Split and hash ``texts``; ``fold_case`` takes A-Z as a-z. Byte ranges count within
-    each text."""
+    each text. ``separators`` are ASCII characters, the space among them."""
     raw = [t.encode() for t in texts]
     begins = np.cumsum([0] + [len(r) + 1 for r in raw])
     data = np.frombuffer(b" ".join(raw) + b" ", dtype=np.uint8)
-    values = _VALUES[fold_case][data]
+    values = _byte_values(fold_case, separators)[data]
     inside = np.zeros(len(data) + 1, dtype=np.int8)
     inside[1:] = values > 0
     step = np.diff(inside)
@@ -60,14 +64,14 @@ def hash_words(texts: list[str], fold_case: bool) -> Words:
     if not len(start):
         none = np.zeros(0, dtype=np.int64)
         return Words(none.astype(np.uint64), none, none, none,
-                     np.zeros(len(texts) + 1, dtype=np.int64))
+                     np.zeros(len(texts) + 1, dtype=np.int64), data, begins)
     reach = np.diff(np.append(start, len(data)))
     offset = np.arange(start[0], len(data)) - np.repeat(start, reach)
     power = np.cumprod(np.full(int(reach.max()), _BASE, dtype=np.uint64))
     hashes = mix(np.add.reduceat(values[start[0]:] * power[offset], start - start[0]))
     first = np.searchsorted(start, begins)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
-    return Words(hashes, text, start - begins[text], end - begins[text], first)
+    return Words(hashes, text, start - begins[text], end - begins[text], first, data, begins)
 
 
 def chained(hashes: np.ndarray, k: int) -> np.ndarray:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermofleet.llm import (bloom_lm, bpe, decontaminate, jaccard_join, kneser_ney, language_id,
-                              repeated_passages, token_counts, url_filter, vector_links)
+from thermofleet.llm import (bloom_lm, bpe, centroids, decontaminate, jaccard_join, kneser_ney,
+                              language_id, packing, phrases, repeated_passages, token_counts,
+                              url_filter, vector_links)
+from thermofleet.llm.work import stored
 from thermofleet.session import work_dir
 from thermofleet.sources.tables import table_path
 
@@ -110,3 +113,30 @@ def document_model_scores(spark: SparkSession, location: str) -> DataFrame:
     docs = _table(spark, location, "documents")
     return bloom_lm.score_texts(docs.select("doc_id", "text",
                                             (_fold("doc_id", 7) == 2).alias("held_out")))
+
+
+def clustered_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """Every sound embedding of 64 components with its cluster, its distance from the centroid,
+    and how far the vectors of its cluster and of all clusters lie from theirs."""
+    assigned, centers = centroids.cluster_vectors(_table(spark, location, "embeddings"))
+    assigned = stored(assigned, "clusters")
+    names = [(k, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for k, c in enumerate(centers)]
+    known = spark.createDataFrame(names, "cluster int, centroid_sha256 string")
+    whole = F.sum(F.col("distance").cast("decimal(38,0)"))
+    inertia = assigned.groupBy("cluster").agg(whole.try_cast("long").alias("cluster_inertia"))
+    total = F.sum(F.col("cluster_inertia").cast("decimal(38,0)")).over(Window.partitionBy()).try_cast("long")
+    per_cluster = inertia.withColumn("inertia", total).join(known, "cluster")
+    return (assigned.join(F.broadcast(per_cluster), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
+
+
+def document_phrases(spark: SparkSession, location: str) -> DataFrame:
+    """The 2000 most telling phrases of two and three words of each language."""
+    return phrases.mine_phrases(_table(spark, location, "documents"))
+
+
+def packed_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's pieces in training sequences of 2048 tokens, with digests of their ids."""
+    pieces = packing.pack_documents(_table(spark, location, "documents"), _tokenizer("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", packing.ids_crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")

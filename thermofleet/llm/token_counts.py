@@ -20,7 +20,7 @@ CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
 _GPT2_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
-def _byte_of_char() -> dict[str, int]:
+def byte_of_char() -> dict[str, int]:
     """The printable stand-in that byte-level vocabularies use for each byte, inverted."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -48,7 +48,7 @@ def fast_encoding(spec: dict) -> tiktoken.Encoding | None:
     if [vocab[m] for m in merged] != sorted(vocab[m] for m in merged) or \
             len(vocab) != 256 + len(merged):
         return None
-    byte_of = _byte_of_char()
+    byte_of = byte_of_char()
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocab.items()}
     return tiktoken.Encoding("plain", pat_str=_GPT2_SPLIT, mergeable_ranks=ranks,
                              special_tokens=names)
