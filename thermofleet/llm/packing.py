@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from thermofleet.llm.token_counts import byte_of_char
-from thermofleet.llm.work import slices, stored
+from thermofleet.llm.work import stored, text_parts
 
 _END = "</w>"
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -120,29 +120,25 @@ def _pieces(docs: DataFrame, tokenizer_path: str, end: int, size: int) -> DataFr
         encoder = ChunkEncoder(sent.value)
         used = np.zeros(-(-size // _STEP) + 1, dtype=np.int64)
         block = TaskContext.get().partitionId()
-        for batch in batches:
-            for i in range(0, len(batch), 1024):
-                part = batch.slice(i, 1024)
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                for a, b in slices(texts):
-                    flat, lengths = encoder.encode(texts[a:b], end)
-                    count = -(-lengths // size)
-                    doc = np.repeat(np.arange(b - a), count)
-                    nth = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
-                    length = np.minimum(lengths[doc] - nth * size, size)
-                    steps = -(-length // _STEP)
-                    order = np.argsort(steps, kind="stable")
-                    own = np.empty(len(doc), dtype=np.int64)
-                    own[order] = np.arange(len(doc)) - np.searchsorted(steps[order], steps[order])
-                    own += used[steps]
-                    used += np.bincount(steps, minlength=len(used))
-                    edges = pa.array(np.append(0, np.cumsum(length)).astype(np.int32))
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("doc_id").slice(a, b - a).take(pa.array(doc)),
-                         pa.array(nth * size), pa.array(length), pa.array(lengths[doc]),
-                         pa.ListArray.from_arrays(edges, pa.array(flat)), pa.array(steps.astype(np.int32)),
-                         pa.array(np.full(len(doc), block, dtype=np.int32)), pa.array(own)],
-                        ["doc_id", "start", "length", "doc_tokens", "ids", "steps", "block", "nth"])
+        for part in text_parts(batches):
+            flat, lengths = encoder.encode([t or "" for t in part.column("text").to_pylist()], end)
+            count = -(-lengths // size)
+            doc = np.repeat(np.arange(len(part)), count)
+            nth = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
+            length = np.minimum(lengths[doc] - nth * size, size)
+            steps = -(-length // _STEP)
+            order = np.argsort(steps, kind="stable")
+            own = np.empty(len(doc), dtype=np.int64)
+            own[order] = np.arange(len(doc)) - np.searchsorted(steps[order], steps[order])
+            own += used[steps]
+            used += np.bincount(steps, minlength=len(used))
+            edges = pa.array(np.append(0, np.cumsum(length)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(pa.array(doc)), pa.array(nth * size), pa.array(length),
+                 pa.array(lengths[doc]), pa.ListArray.from_arrays(edges, pa.array(flat)),
+                 pa.array(steps.astype(np.int32)), pa.array(np.full(len(doc), block, dtype=np.int32)),
+                 pa.array(own)],
+                ["doc_id", "start", "length", "doc_tokens", "ids", "steps", "block", "nth"])
 
     return docs.select("doc_id", "text").mapInArrow(
         cut, f"doc_id {id_type}, start long, length long, doc_tokens long, ids array<int>, "

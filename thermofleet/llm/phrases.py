@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermofleet.llm.hashing import hash_words, mix, signed
-from thermofleet.llm.work import slices, stored
+from thermofleet.llm.work import stored, text_parts
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _BITS = 25  # of a slot in the bitmap of frequent words
@@ -33,17 +33,14 @@ _NOTHING = np.uint64(0)
 
 def _over_words(batches):
     """Slices of a batch: languages, words, and their hashes, which depend on the language."""
-    for batch in batches:
-        for i in range(0, len(batch), 1024):
-            part = batch.slice(i, 1024)
-            texts, langs = (part.column(c).to_pylist() for c in ("text", "lang"))
-            for a, b in slices(texts):
-                names, own = np.unique(np.array(langs[a:b], dtype=object), return_inverse=True)
-                salt = hash_words(["l" + n.replace(" ", "_") for n in names], False)
-                salt = np.array([mix(salt.hashes[x:y]).sum(dtype=np.uint64) for x, y in
-                                 zip(salt.first[:-1], salt.first[1:], strict=True)], dtype=np.uint64)
-                words = hash_words(texts[a:b], True, BREAKS + b" \t")
-                yield names, own, words, mix(words.hashes ^ salt[own[words.text]]) | np.uint64(1)
+    for part in text_parts(batches):
+        texts, langs = (part.column(c).to_pylist() for c in ("text", "lang"))
+        names, own = np.unique(np.array(langs, dtype=object), return_inverse=True)
+        salt = hash_words(["l" + n.replace(" ", "_") for n in names], False)
+        salt = np.array([mix(salt.hashes[x:y]).sum(dtype=np.uint64) for x, y in
+                         zip(salt.first[:-1], salt.first[1:], strict=True)], dtype=np.uint64)
+        words = hash_words(texts, True, BREAKS + b" \t")
+        yield names, own, words, mix(words.hashes ^ salt[own[words.text]]) | np.uint64(1)
 
 
 def _runs(*keys: np.ndarray) -> np.ndarray:

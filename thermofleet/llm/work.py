@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from thermofleet.session import work_dir
@@ -31,3 +34,17 @@ def slices(texts: list[str], max_chars: int = 1_000_000) -> Iterator[tuple[int,
         size += len(text)
     if start < len(texts):
         yield start, len(texts)
+
+
+def text_parts(batches: Iterator[pa.RecordBatch], max_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut so that the column ``text`` of each part has at most ``max_bytes`` or one
+    row. Cutting before Python strings are made keeps their memory small."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0)
+        ends = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
