@@ -1,11 +1,10 @@
 """Gateway sessions rebuilt from the landed message log.
 
-``session_verdicts`` runs the per-address rules of ``gateway_rules``. Each address's log
-is first cut into epochs at rows where no session can be open (``session_epochs``);
-the log is hash-partitioned by ``(addr, epoch)`` and sorted inside each partition, and
-``mapInPandas`` walks each partition's Arrow batches in order, carrying the session state
-across batch boundaries. No address is gathered into one pandas frame, and a busy
-address whose traffic pauses spreads over many tasks.
+``session_verdicts`` states the rules of ``gateway_rules`` as column expressions. Each address's
+log is cut into epochs at rows where no session can be open (``session_epochs``). The first valid
+handshake of an epoch opens a session, in which the highest accepted nonce is a running maximum
+and the last activity a running value, both scanned in chunks. If a session ends inside its epoch,
+the rows after it take another round. No address is gathered into one task.
 
 Everything downstream (counters, live sessions, heartbeats, journal, daily counts) is
 plain DataFrame work over the verdict rows.
@@ -14,26 +13,18 @@ plain DataFrame work over the verdict rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from thermofleet.functions.timegrid import partition_date, seconds_between
 from thermofleet.operators import gateway_rules as G
-from thermofleet.operators.scans import cut, neighbour, running
+from thermofleet.operators.scans import cut, neighbour, running, running_max_before
 
 # Nonces are unsigned 64-bit; shifting by 2**63 gives a signed key with the same order.
 NONCE_SHIFT = 9223372036854775808
 
-VERDICT_FIELDS = [
-    T.StructField("verdict", T.StringType(), False),
-    T.StructField("session_id", T.LongType(), True),
-    T.StructField("node_id", T.LongType(), True),
-]
-
 
 def nonce_key(nonce) -> F.Column:
     """Signed 64-bit key of an unsigned nonce, ordered like the nonce; 0 when null."""
@@ -42,53 +33,42 @@ def nonce_key(nonce) -> F.Column:
     return F.coalesce((c - shift).cast("long"), F.lit(0).cast("long"))
 
 
-def _walk_partitions(schema_names):
-    """Build the ``mapInPandas`` function walking sorted batches with carried state."""
-
-    def walk(batches):
-        state = G.AddressState()
-        current_addr = None
-        for pdf in batches:
-            n = len(pdf)
-            verdicts = np.empty(n, dtype=object)
-            sessions = np.empty(n, dtype=object)
-            nodes = np.empty(n, dtype=object)
-            addr = pdf["addr"].to_numpy()
-            epoch = pdf["_epoch"].to_numpy()
-            t_us = pdf["_t_us"].to_numpy()
-            seq = pdf["seq"].to_numpy()
-            inbound = pdf["_inbound"].to_numpy()
-            kind = pdf["_kind"].to_numpy()
-            frame_len = pdf["_frame_len"].to_numpy()
-            has_nonce = pdf["_has_nonce"].to_numpy()
-            key = pdf["_nonce_key"].to_numpy()
-            valid = pdf["_valid"].to_numpy()
-            has_sender = pdf["_has_sender"].to_numpy()
-            sender = pdf["_sender"].to_numpy()
-            for i in range(n):
-                if (addr[i], epoch[i]) != current_addr:
-                    current_addr = (addr[i], epoch[i])
-                    state = G.AddressState()
-                k = kind[i]
-                verdicts[i] = state.step(
-                    int(t_us[i]), int(seq[i]), bool(inbound[i]), k if isinstance(k, str) else None,
-                    int(frame_len[i]), bool(has_nonce[i]), int(key[i]), bool(valid[i]),
-                    int(sender[i]) if has_sender[i] else None)
-                sessions[i] = state.session_id
-                nodes[i] = state.node_id
-            out = pdf[schema_names].copy()
-            out["verdict"] = verdicts
-            out["session_id"] = pd.array(sessions, dtype="Int64")
-            out["node_id"] = pd.array(nodes, dtype="Int64")
-            yield out
-
-    return walk
+def _round(rows: DataFrame) -> DataFrame:
+    """``rows`` judged by the first session of their epoch; ``_over`` marks those it can't judge,
+    from the first row on that finds it silent for more than 30 s."""
+    at = F.struct("_t_us", "seq")
+    keys, order = ["addr", "_epoch"], ["_t_us", "seq"]
+    handshake = F.coalesce(F.col("_kind") == "handshake", F.lit(False))
+    opens = F.col("_inbound") & F.col("_valid") & handshake
+    first = rows.filter(opens).groupBy(*keys).agg(F.min(F.struct("_t_us", "seq", "_sender")).alias("_first"))
+    inside = F.col("_first").isNotNull() & (at > F.struct("_first._t_us", "_first.seq"))
+    long = F.col("_frame_len") > G.SHORT_FRAME_BYTES
+    sound = (F.col("_inside") & F.col("_inbound") & long & F.col("_valid") & F.col("_kind").isNotNull()
+             & ~handshake)
+    met = (rows.join(first, keys, "left").withColumn("_inside", inside)
+           .withColumn("_sound", sound).withColumn("_raises", F.when(F.col("_sound"), F.col("_nonce_key"))))
+    topped = running_max_before(met, keys, "_day", order, "_raises", "_top")
+    stale = F.coalesce(F.col("_nonce_key") <= F.col("_top"), F.lit(False))
+    opened = F.coalesce(F.col("seq") == F.col("_first.seq"), F.lit(False))
+    active = F.when(opened | (F.col("_sound") & ~stale), F.col("_t_us"))
+    timed = running(topped, keys, "_day", order, lasts={"_last": active}, strict=True)
+    silent = F.col("_inside") & (F.col("_t_us") - F.col("_last") > G.SESSION_TIMEOUT_US)
+    verdict = (F.when(opened, G.OPENED)
+               .when(~F.col("_inbound"), F.when(F.col("_inside"), G.SENT).otherwise(G.UNSENT))
+               .when(~F.col("_inside"), G.NO_SESSION)
+               .when(~long, G.SHORT).when(stale, G.STALE)
+               .when(F.col("_sound"), G.ACCEPTED).otherwise(G.ERROR))
+    met_by = opened | F.col("_inside")
+    return timed.select(
+        *rows.columns, silent.alias("_silent"), verdict.alias("verdict"),
+        F.when(met_by, F.col("_first.seq")).alias("session_id"),
+        F.when(met_by, F.col("_first._sender")).alias("node_id"))
 
 
 def session_verdicts(messages: DataFrame, keep=None) -> DataFrame:
     """Every message with its verdict and, when a session met it, session_id and node_id.
 
-    ``keep`` lists message columns carried through (default: all of them).
+    ``keep`` lists message columns carried through unchanged (default: all of them).
     """
     keep = list(messages.columns if keep is None else keep)
     for c in ("seq", "addr", "received_at"):
@@ -99,21 +79,25 @@ def session_verdicts(messages: DataFrame, keep=None) -> DataFrame:
     prepared = messages.select(
         *keep,
         F.unix_micros("received_at").alias("_t_us"),
-        (F.col("direction") == "in").alias("_inbound"),
+        F.to_date("received_at").alias("_day"),
+        F.coalesce(F.col("direction") == "in", F.lit(False)).alias("_inbound"),
         F.col("kind").alias("_kind"),
         F.col("frame_len").alias("_frame_len"),
         F.coalesce(F.col("valid"), F.lit(False)).alias("_valid"),
-        F.col("nonce").isNotNull().alias("_has_nonce"),
-        nonce_key("nonce").alias("_nonce_key"),
-        F.col("sender_id").isNotNull().alias("_has_sender"),
-        F.coalesce(F.col("sender_id"), F.lit(0).cast("long")).alias("_sender"),
-    )
-    epochs = session_epochs(prepared)
-    ordered = (epochs.repartition("addr", "_epoch")
-               .sortWithinPartitions("addr", "_epoch", "_t_us", "seq"))
-    in_fields = {f.name: f for f in messages.schema.fields}
-    schema = T.StructType([in_fields[c] for c in keep] + VERDICT_FIELDS)
-    return ordered.mapInPandas(_walk_partitions(keep), schema)
+        F.when(F.col("nonce").isNotNull(), nonce_key("nonce")).alias("_nonce_key"),
+        F.col("sender_id").alias("_sender"))
+    left, settled = cut(session_epochs(prepared)), []
+    while True:
+        judged = cut(_round(left))
+        if judged.filter("_silent").isEmpty():
+            settled.append(judged)
+            break
+        marked = running(judged, ["addr", "_epoch"], "_day", ["_t_us", "seq"],
+                         lasts={"_over": F.when(F.col("_silent"), F.lit(True))})
+        settled.append(marked.filter("_over is null"))
+        left = marked.filter("_over").select(*left.columns)
+    columns = [*keep, "verdict", "session_id", "node_id"]
+    return reduce(DataFrame.unionAll, [part.select(*columns) for part in settled])
 
 
 VERDICT_COLUMNS = ["seq", "addr", "received_at", "verdict", "session_id", "node_id"]
@@ -192,14 +176,13 @@ def session_epochs(prepared: DataFrame) -> DataFrame:
     can_activate = (F.col("_inbound") & F.col("_valid") & F.col("_kind").isNotNull()
                     & ((F.col("_frame_len") > G.SHORT_FRAME_BYTES)
                        | (F.col("_kind") == "handshake")))
-    rows = prepared.withColumn("_day", F.to_date("received_at"))
-    last = cut(running(rows, "addr", "_day", order, strict=True,
+    last = cut(running(prepared, "addr", "_day", order, strict=True,
                        lasts={"_act_t": F.when(can_activate, F.col("_t_us"))}))
     fresh = (F.col("_act_t").isNull()
              | (F.col("_t_us") - F.col("_act_t") > G.SESSION_TIMEOUT_US))
     flagged = last.withColumn("_fresh", fresh.cast("int")).drop("_act_t")
     return running(flagged, "addr", "_day", order, sums={"_epoch": F.col("_fresh")}).drop(
-        "_fresh", "_day")
+        "_fresh")
 
 
 def pong_replies(verdicts: DataFrame) -> DataFrame:

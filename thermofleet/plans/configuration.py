@@ -67,7 +67,7 @@ def config_history(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _stats(spark: SparkSession, location: str) -> DataFrame:
-    return S.session_stats(S.session_verdicts(read_table(spark, location, "device_messages")))
+    return S.session_stats(S.session_verdicts(read_table(spark, location, "device_messages"), keep=()))
 
 
 def route_commands(spark: SparkSession, location: str) -> DataFrame:

@@ -23,7 +23,7 @@ def _config(spark, location):
 
 
 def _live(spark: SparkSession, location: str) -> DataFrame:
-    verdicts = S.session_verdicts(read_table(spark, location, "device_messages"))
+    verdicts = S.session_verdicts(read_table(spark, location, "device_messages"), keep=())
     return S.newest_live_session(verdicts, AS_OF)
 
 
