@@ -85,7 +85,7 @@ def hysteresis_state(events: DataFrame, seq_chunk: int = SEQ_CHUNK) -> DataFrame
                           state.alias("heater_on"), "kind", "event_temp")
 
 
-def _with_before(states: DataFrame, seq_chunk: int) -> DataFrame:
+def with_state_before(states: DataFrame, seq_chunk: int) -> DataFrame:
     """States with ``_before``: the node's state before each event (off at its first)."""
     prev = neighbour(_chunked(states, seq_chunk), "node_id", "_chunk", ["event_seq"],
                      ["heater_on"], "previous", "_p_")
@@ -95,7 +95,7 @@ def _with_before(states: DataFrame, seq_chunk: int) -> DataFrame:
 
 def state_transitions(states: DataFrame, seq_chunk: int = SEQ_CHUNK) -> DataFrame:
     """Events where the demanded state changes (off before a node's first event)."""
-    return (_with_before(states, seq_chunk)
+    return (with_state_before(states, seq_chunk)
             .filter(F.col("heater_on") != F.col("_before"))
             .select("event_seq", "node_id", "event_at", "heater_on",
                     F.col("current_temp").alias("temp"),
@@ -110,7 +110,7 @@ def expected_device_reports(states: DataFrame, seq_chunk: int = SEQ_CHUNK) -> Da
     A reading reports the state from before its own decision, so it sorts before the
     switch it causes (report_no 0, then 1).
     """
-    s = _with_before(states, seq_chunk)
+    s = with_state_before(states, seq_chunk)
     boot = s.filter("_first").select(
         "event_seq", F.lit(-1).alias("report_no"), "node_id", "event_at",
         F.lit(None).cast("float").alias("inside_temp"), F.lit(False).alias("heater_on"))

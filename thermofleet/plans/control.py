@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermofleet.operators import configuration as C
 from thermofleet.operators import control as K
+from thermofleet.operators import heating as H
 from thermofleet.operators.rollups import distinct_readings
 from thermofleet.sources.tables import read_table
 
@@ -33,6 +34,16 @@ def expected_device_reports(spark: SparkSession, location: str) -> DataFrame:
     return K.expected_device_reports(_states(spark, location))
 
 
+def heating_cycles(spark: SparkSession, location: str) -> DataFrame:
+    """Every heating cycle with its length and overshoot, to choose a better tolerance."""
+    return H.heating_cycles(_states(spark, location))
+
+
+def setpoint_response(spark: SparkSession, location: str) -> DataFrame:
+    """How long each room took to reach its new band, to spot weak heaters and open windows."""
+    return H.setpoint_response(read_table(spark, location, "controller_events"))
+
+
 def heater_on_time_daily(spark: SparkSession, location: str) -> DataFrame:
     """Time-weighted heater use per node and UTC day."""
     return K.heater_on_time_daily(_states(spark, location))
@@ -190,3 +201,47 @@ SELECT node_id, day, count(*) FILTER (WHERE b) AS below,
        count(*) FILTER (WHERE NOT b AND a) AS above
 FROM x GROUP BY 1, 2
 """
+
+HEATING_CYCLES_SQL = f"""
+WITH RECURSIVE {_WALK.strip()},
+n AS (
+    SELECT *, sum(CASE WHEN heater_on AND NOT before THEN 1 ELSE 0 END)
+              OVER (PARTITION BY node_id ORDER BY event_seq) AS c
+    FROM s
+),
+off AS (SELECT node_id, c, event_seq AS off_seq, event_at AS off_at, hi, kind
+        FROM n WHERE c > 0 AND before AND NOT heater_on),
+peak AS (SELECT node_id, c, max(cur) FILTER (WHERE NOT isnan(cur)) AS top
+         FROM n JOIN off USING (node_id, c) WHERE event_seq >= off_seq GROUP BY 1, 2)
+SELECT n.event_seq, n.node_id, n.event_at AS started_at, off_at,
+       (epoch_us(off_at) - epoch_us(n.event_at)) / 1e6 AS on_s, n.cur AS start_temp,
+       CASE WHEN off.kind <> 'params' THEN top END AS peak_temp,
+       CASE WHEN off.kind <> 'params' THEN top - off.hi END AS overshoot
+FROM n LEFT JOIN off USING (node_id, c) LEFT JOIN peak USING (node_id, c)
+WHERE heater_on AND NOT before
+"""
+
+SETPOINT_RESPONSE_SQL = f"""
+WITH RECURSIVE {_WALK.strip()},
+p AS (
+    SELECT s.event_seq, s.node_id, s.event_at, s.lo, s.hi, s.cur,
+           lead(s.event_seq) OVER (PARTITION BY s.node_id ORDER BY s.event_seq) AS until
+    FROM s JOIN controller_events c USING (event_seq)
+    WHERE c.kind = 'params' AND c.target_temp IS NOT NULL AND c.temp_tolerance IS NOT NULL
+),
+hits AS (
+    SELECT p.event_seq, min(c.event_seq) AS hit
+    FROM p JOIN controller_events c ON c.node_id = p.node_id AND c.event_seq > p.event_seq
+         AND (until IS NULL OR c.event_seq < until)
+    WHERE c.kind = 'temp' AND NOT isnan(c.temp) AND c.temp BETWEEN lo AND hi
+    GROUP BY 1
+),
+r AS (
+    SELECT p.*, CASE WHEN NOT isnan(cur) AND cur BETWEEN lo AND hi THEN p.event_at
+                     ELSE c.event_at END AS reached_at
+    FROM p LEFT JOIN hits USING (event_seq) LEFT JOIN controller_events c ON c.event_seq = hit
+)
+SELECT event_seq, node_id, event_at, lo, hi, cur AS from_temp, reached_at,
+       (epoch_us(reached_at) - epoch_us(event_at)) / 1e6 AS response_s
+FROM r
+"""

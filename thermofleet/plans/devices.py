@@ -24,6 +24,11 @@ def frame_nonce_check(spark: SparkSession, location: str) -> DataFrame:
     return X.frame_nonce_check(read_table(spark, location, "frame_captures"))
 
 
+def sensor_offsets_daily(spark: SparkSession, location: str) -> DataFrame:
+    """How far each sensor reads from its node's others, per day, to recalibrate or replace it."""
+    return device_log.sensor_offsets_daily(read_table(spark, location, "device_events"))
+
+
 DECODE_SENSOR_WORDS_SQL = """
 WITH w AS (
     SELECT *, CASE WHEN octet_length(raw) = 2 THEN
@@ -136,3 +141,18 @@ n AS (
 )
 SELECT node_id, minute, instants, spread, lo AS low_sensor, hi AS high_sensor FROM n WHERE k = 1
 """
+
+SENSOR_OFFSETS_DAILY_SQL = """
+WITH r AS (
+    SELECT node_id, event_at, sensor_id, arg_max(CAST(temp AS DOUBLE), event_no) AS temp
+    FROM device_events
+    WHERE kind = 'temp' AND sensor_id IS NOT NULL AND isfinite(temp) GROUP BY 1, 2, 3
+),
+o AS (
+    SELECT r.node_id, r.sensor_id, CAST(r.event_at AS DATE) AS day, r.temp - median(x.temp) AS off
+    FROM r JOIN r x ON x.node_id = r.node_id AND x.event_at = r.event_at AND x.sensor_id <> r.sensor_id
+    GROUP BY r.node_id, r.sensor_id, r.event_at, r.temp
+)
+SELECT node_id, sensor_id, day, count(*) AS compared, avg(off) AS mean_offset, avg(abs(off)) AS mean_abs_offset
+FROM o GROUP BY 1, 2, 3
+"""

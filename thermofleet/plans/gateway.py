@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermofleet.operators import connections as L
 from thermofleet.operators import sessions as S
 from thermofleet.sources.tables import read_table
 
@@ -20,8 +21,9 @@ UTC = dt.timezone.utc
 AS_OF = dt.datetime(2025, 5, 4, 18, 0, 0, tzinfo=UTC)
 
 
-def _verdicts(spark: SparkSession, location: str) -> DataFrame:
-    return S.session_verdicts(read_table(spark, location, "device_messages"))
+def _verdicts(spark: SparkSession, location: str, *keep: str) -> DataFrame:
+    """Verdicts of the message log with the message columns ``keep``."""
+    return S.session_verdicts(read_table(spark, location, "device_messages"), keep)
 
 
 def session_verdicts(spark: SparkSession, location: str) -> DataFrame:
@@ -46,12 +48,12 @@ def sessionize_gap(spark: SparkSession, location: str) -> DataFrame:
 
 def pong_replies(spark: SparkSession, location: str) -> DataFrame:
     """The pong owed for every accepted ping."""
-    return S.pong_replies(_verdicts(spark, location))
+    return S.pong_replies(_verdicts(spark, location, "direction", "kind", "ping_id"))
 
 
 def match_heartbeats(spark: SparkSession, location: str) -> DataFrame:
     """Every accepted ping, answered or timed out by its session's next pong."""
-    return S.match_heartbeats(_verdicts(spark, location))
+    return S.match_heartbeats(_verdicts(spark, location, "direction", "kind"))
 
 
 def verdict_counts_daily(spark: SparkSession, location: str) -> DataFrame:
@@ -71,10 +73,20 @@ def reconnect_gaps(spark: SparkSession, location: str) -> DataFrame:
 
 def heartbeat_latency_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Per node and day: ping counts and approximate median and p95 pong delay."""
-    verdicts = _verdicts(spark, location)
+    verdicts = _verdicts(spark, location, "direction", "kind")
     return S.heartbeat_latency_quantiles(S.match_heartbeats(verdicts), verdicts)
 
 
+def connected_nodes_hourly(spark: SparkSession, location: str) -> DataFrame:
+    """Most and mean number of nodes connected at once, per hour, to size the gateway."""
+    return L.connected_nodes_hourly(S.session_stats(_verdicts(spark, location)))
+
+
+def session_frame_loss(spark: SparkSession, location: str) -> DataFrame:
+    """Frames lost between device and gateway in each session, to find bad radio links."""
+    return L.session_frame_loss(_verdicts(spark, location, "nonce"))
+
+
 # Recursive walk over each address's rows in (received_at, seq) order, carrying the
 # open session (sid, node, last activity, highest nonce) from row to row.
 _WALK_CTES = """
@@ -260,3 +272,33 @@ merged AS (
 SELECT node_id, day, sum(len_s) AS connected_s FROM merged
 GROUP BY 1, 2 HAVING sum(len_s) > 0 OR bool_or(starts_here)
 """)
+
+# Every instant at which the number of connected nodes can be highest, asked one by one.
+CONNECTED_NODES_HOURLY_SQL = with_verdicts(STATS_CTE.format(upto="") + """,
+c AS (SELECT node_id, session_id, connected_at AS a, last_active AS b FROM s WHERE node_id IS NOT NULL),
+h AS (SELECT unnest(generate_series(date_trunc('hour', min(a)), date_trunc('hour', max(b)),
+                                    INTERVAL 1 HOUR)) AS hour FROM c),
+asked AS (SELECT hour, hour AS t FROM h UNION SELECT date_trunc('hour', a), a FROM c),
+peaks AS (SELECT hour, max(n) AS peak FROM (
+    SELECT hour, t, count(DISTINCT node_id) AS n
+    FROM asked LEFT JOIN c ON c.a <= t AND t <= c.b GROUP BY 1, 2) GROUP BY 1),
+reach AS (SELECT *, max(b) OVER (PARTITION BY node_id ORDER BY a, session_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM c),
+parts AS (SELECT greatest(a, coalesce(reached, a)) AS a, b FROM reach WHERE reached IS NULL OR b > reached),
+means AS (SELECT hour, sum(epoch_us(least(b, hour + INTERVAL 1 HOUR)) - epoch_us(greatest(a, hour))) / 3.6e9 AS m
+          FROM h JOIN parts ON a < hour + INTERVAL 1 HOUR AND b > hour GROUP BY 1)""", """
+SELECT hour, peak, coalesce(m, 0) AS mean_connected FROM peaks LEFT JOIN means USING (hour)
+""")
+
+SESSION_FRAME_LOSS_SQL = with_verdicts("""
+a AS (SELECT session_id, any_value(node_id) AS node_id, any_value(addr) AS addr,
+             max(nonce) AS top, count(*) AS accepted
+      FROM v WHERE verdict = 'accepted' AND nonce IS NOT NULL GROUP BY 1),
+r AS (SELECT session_id, count(DISTINCT nonce) AS rejected FROM v JOIN a USING (session_id)
+      WHERE verdict IN ('stale', 'error') AND nonce <= top AND NOT EXISTS (
+          SELECT 1 FROM v g WHERE g.session_id = v.session_id AND g.nonce = v.nonce AND g.verdict = 'accepted')
+      GROUP BY 1)""", """
+SELECT session_id, node_id, addr, CAST(top AS HUGEINT) + 1 AS frames_sent, accepted,
+       coalesce(rejected, 0) AS rejected, CAST(top AS HUGEINT) + 1 - accepted - coalesce(rejected, 0) AS lost
+FROM a LEFT JOIN r USING (session_id)
+""")

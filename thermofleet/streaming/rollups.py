@@ -104,22 +104,35 @@ BUILT_FROM = {"Hour": "Minute", "Day": "Minute", "Week": "Day", "Month": "Day"}
 PARTITION_OF = {"Minute": "Day", "Hour": "Day", "Day": "Month", "Week": "Month", "Month": "Month"}
 
 
+def batch_name(batch_id: int) -> str:
+    """Name of a batch in stored tables; names sort like the numbers."""
+    return f"{batch_id:08d}"
+
+
 class RollupStore:
-    """Stored readings and one versioned rollup table per grain under one folder."""
+    """Stored readings and one versioned rollup table per grain under one folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``upto``, a reader sees the store as it was after that batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, upto: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.upto = upto
+
+    def _table(self, path: str, schema: T.StructType) -> DataFrame:
+        rows = writers.read_appended(self.spark, path, schema, with_batch=True)
+        return rows if self.upto is None else rows.filter(F.col("batch") <= batch_name(self.upto))
 
     def table_root(self, grain: str) -> str:
         """Folder of the stored table of ``grain``."""
         return f"{self.root}/rollups/{grain.lower()}"
 
-    def readings(self, days: DataFrame) -> DataFrame:
-        """Stored readings of ``days`` (column ``partition_date``); other partitions are
-        not read."""
-        return (writers.read_appended(self.spark, f"{self.root}/readings", schemas.READINGS)
-                .join(days, "partition_date", "left_semi"))
+    def readings(self, days: DataFrame | None = None) -> DataFrame:
+        """Stored readings, of all days or ``days`` (column ``partition_date``); other partitions
+        are not read."""
+        rows = self._table(f"{self.root}/readings", schemas.READINGS).drop("batch")
+        return rows if days is None else rows.join(days, "partition_date", "left_semi")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch's new readings and rebuild the buckets they fall into.
@@ -128,7 +141,7 @@ class RollupStore:
         same ones. Stored rows keep their count-weighted sums, so coarser means are exact.
         """
         rows = batch.filter(~F.col(END_FLAG)) if END_FLAG in batch.columns else batch
-        tag = f"{batch_id:08d}"
+        tag = batch_name(batch_id)
         candidates = rows.select(F.lit(0).cast("long").alias("seq"), *I.READING_COLUMNS)
         days = rows.select(F.to_date("received_at").alias("partition_date")).distinct()
         kept, _ = I.pick_new_readings(candidates, self.readings(days))
@@ -158,8 +171,7 @@ class RollupStore:
 
     def _newest(self, grain: str, partitions: DataFrame | None = None) -> DataFrame:
         """Newest version of each bucket of ``grain``, of all or the given partitions."""
-        versions = writers.read_appended(self.spark, self.table_root(grain), STORED,
-                                         with_batch=True)
+        versions = self._table(self.table_root(grain), STORED)
         if partitions is not None:
             versions = versions.join(partitions, "partition_date", "left_semi")
         newest = Window.partitionBy("node_id", "bucket").orderBy(F.desc("batch"))
