@@ -31,15 +31,14 @@ def test_every_token_lies_in_one_piece(spark, tokenizer_path):
     rows = [(i, t, 0) for i, t in enumerate(texts)] + [(None, "no id", 0), (3, "an id again", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, steps int").repartition(3)
     size = 256
-    got = packing.pack_documents(docs, tokenizer_path, size=size).withColumn(
-        "crc", packing.ids_crc32("ids")).collect()
+    got = packing.pack_documents(docs, tokenizer_path, size=size).collect()
 
     whole = {}
     for doc, text, _ in rows:
         whole.setdefault(doc, []).append(library.encode(text or "", add_special_tokens=False).ids + [1])
     pieces, sequences = {}, {}
     for r in got:
-        assert len(r.ids) == r.length > 0 and r.crc == zlib.crc32(np.array(r.ids, "<u4").tobytes())
+        assert len(r.ids) == r.length > 0 and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
         pieces.setdefault((r.doc_id, r.doc_tokens), []).append((r.start, r.ids))
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
     assert {k: [i for _, ids in sorted(own) for i in ids] for k, own in pieces.items()} == {

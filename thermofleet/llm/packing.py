@@ -22,7 +22,6 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from thermofleet.llm.token_counts import byte_of_char
 from thermofleet.llm.work import stored, text_parts
@@ -106,6 +105,13 @@ def splits_at_spaces(tokenizer) -> bool:
                for space in (" ", "  ", "\n", "\t \r\n"))
 
 
+def checksums(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each row's ids as little-endian 32-bit numbers."""
+    raw = ids.flatten().to_numpy().astype("<u4").tobytes()
+    edges = (np.append(0, np.cumsum(ids.value_lengths().to_numpy())) * 4).tolist()
+    return pa.array([zlib.crc32(raw[a:b]) for a, b in zip(edges, edges[1:])], pa.int64())
+
+
 def _pieces(docs: DataFrame, tokenizer_path: str, end: int, size: int) -> DataFrame:
     """Documents cut to at most ``size`` ids; nth counts a task's pieces of equal rounded length."""
     from tokenizers import Tokenizer
@@ -133,16 +139,16 @@ def _pieces(docs: DataFrame, tokenizer_path: str, end: int, size: int) -> DataFr
             own += used[steps]
             used += np.bincount(steps, minlength=len(used))
             edges = pa.array(np.append(0, np.cumsum(length)).astype(np.int32))
+            ids = pa.ListArray.from_arrays(edges, pa.array(flat))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(doc)), pa.array(nth * size), pa.array(length),
-                 pa.array(lengths[doc]), pa.ListArray.from_arrays(edges, pa.array(flat)),
-                 pa.array(steps.astype(np.int32)), pa.array(np.full(len(doc), block, dtype=np.int32)),
-                 pa.array(own)],
-                ["doc_id", "start", "length", "doc_tokens", "ids", "steps", "block", "nth"])
+                 pa.array(lengths[doc]), ids, checksums(ids), pa.array(steps.astype(np.int32)),
+                 pa.array(np.full(len(doc), block, dtype=np.int32)), pa.array(own)],
+                ["doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32", "steps", "block", "nth"])
 
     return docs.select("doc_id", "text").mapInArrow(
         cut, f"doc_id {id_type}, start long, length long, doc_tokens long, ids array<int>, "
-             "steps int, block int, nth long")
+             "ids_crc32 long, steps int, block int, nth long")
 
 
 def best_pattern(lengths: np.ndarray, prices: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -262,7 +268,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end: int = 1, size: int
     """``docs`` (doc_id, text) as pieces in sequences of at most ``size`` ids.
 
     Columns doc_id, start (the document's ids before the piece), length, doc_tokens, ids,
-    sequence_id, and offset (the sequence's ids before the piece). Each document's ids are followed
+    ids_crc32 (of the ids as little-endian 32-bit numbers), sequence_id, and offset (the sequence's
+    ids before the piece). Who doesn't select ids doesn't move them. Each document's ids are followed
     by ``end``, so a null or empty text has one id. Sequences that aren't full are to be padded;
     the last joined rests have the lengths of powers of two instead. Repeated rows and ids are
     packed each; an empty table gives no pieces.
@@ -271,7 +278,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end: int = 1, size: int
     per_block = pieces.groupBy("steps", "block").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("steps").orderBy("block")) - F.col("n")
     ranked = (pieces.join(per_block.select("steps", "block", before.alias("before")), ["steps", "block"])
-              .withColumn("rank", F.col("before") + F.col("nth")).drop("before", "nth", "block"))
+              .withColumn("rank", F.col("before") + F.col("nth")))
     histogram = sorted(map(tuple, pieces.groupBy("steps").count().collect()))
     lengths, demand = (np.array([h[k] for h in histogram], dtype=np.int64) for k in (0, 1))
     room = -(-size // _STEP)
@@ -283,14 +290,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end: int = 1, size: int
     def sequence(steps: pa.Array, rank: pa.Array) -> pa.Array:
         return pa.array(place(steps.to_numpy(), rank.to_numpy()))
 
-    placed = ranked.withColumn("sequence_id", sequence("steps", "rank"))
-    columns = ["doc_id", "start", "length", "doc_tokens", "ids", "sequence_id"]
+    placed = ranked.withColumn("sequence_id", sequence.asNondeterministic()("steps", "rank"))
+    columns = ["doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32", "sequence_id"]
     order = Window.partitionBy("sequence_id").orderBy(F.desc("steps"), "rank")
     planned = placed.filter("sequence_id >= 0").select(
         *columns, (F.sum("length").over(order) - F.col("length")).alias("offset"))
 
-    # At most one sequence's worth for each pattern, of which there are no more than lengths.
-    rest = stored(placed.filter("sequence_id < 0"), "left_over")
+    # At most one sequence's worth for each pattern, and there are no more of those than lengths.
+    left = placed.filter("sequence_id < 0").select("steps", "block", "nth", "rank")
+    rest = stored(pieces.join(F.broadcast(left), ["steps", "block", "nth"]), "left_over")
     cuts = _cuts(rest.agg(F.sum("length")).first()[0] or 0, size)
     joined = Window.partitionBy().orderBy(F.desc("steps"), "rank")
     at = rest.withColumn("at", F.sum("length").over(joined) - F.col("length"))
@@ -303,17 +311,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end: int = 1, size: int
              .withColumns({"from": F.element_at("edges", F.col("k")),
                            "to": F.element_at("edges", F.col("k") + 1)}))
     number = F.size(F.filter("cuts", lambda c: c <= F.col("at") + F.col("from")))
+    length = F.col("to") - F.col("from")
+    ids = F.slice("ids", (F.col("from") + 1).cast("int"), length.cast("int"))
     cut = split.select(
-        "doc_id", (F.col("start") + F.col("from")).alias("start"), (F.col("to") - F.col("from")).alias("length"),
-        "doc_tokens", F.slice("ids", (F.col("from") + 1).cast("int"), (F.col("to") - F.col("from")).cast("int"))
-        .alias("ids"), (number - 1 + int(times.sum())).cast("long").alias("sequence_id"),
+        "doc_id", (F.col("start") + F.col("from")).alias("start"), length.alias("length"), "doc_tokens",
+        ids.alias("ids"), F.arrow_udf(checksums, "long")(ids).alias("ids_crc32"), (number - 1 + int(times.sum())).cast("long").alias("sequence_id"),
         (F.col("at") + F.col("from") - F.element_at("cuts", number)).alias("offset"))
     return planned.union(cut)
-
-
-@F.arrow_udf(LongType())
-def ids_crc32(ids: pa.Array) -> pa.Array:
-    """CRC-32 of each row's ids as little-endian 32-bit numbers."""
-    raw = ids.flatten().to_numpy().astype("<u4").tobytes()
-    edges = (np.append(0, np.cumsum(ids.value_lengths().to_numpy())) * 4).tolist()
-    return pa.array([zlib.crc32(raw[a:b]) for a, b in zip(edges, edges[1:])], pa.int64())

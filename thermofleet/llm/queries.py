@@ -138,5 +138,4 @@ def document_phrases(spark: SparkSession, location: str) -> DataFrame:
 def packed_documents(spark: SparkSession, location: str) -> DataFrame:
     """Every document's pieces in training sequences of 2048 tokens, with digests of their ids."""
     pieces = packing.pack_documents(_table(spark, location, "documents"), _tokenizer("word_bpe_49k.json"))
-    return pieces.select("doc_id", "start", "length", packing.ids_crc32("ids").alias("ids_crc32"),
-                         "doc_tokens", "sequence_id", "offset")
+    return pieces.drop("ids")
