@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from thermofleet.llm.components import components
 from thermofleet.llm.hashing import chained, hash_words, mix, signed
-from thermofleet.llm.work import slices, stored
+from thermofleet.llm.work import stored, text_parts
 
 _COUNTERS = 1 << 18
 _MOST_MATCHES = 8
@@ -50,10 +50,9 @@ def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
 
 def _over_texts(batches, columns, width):
     """Batches of ``columns`` cut to bounded slices, each with its texts' shingle sets."""
-    for batch in batches:
-        texts = [t or "" for t in batch.column("text").to_pylist()]
-        for a, b in slices(texts):
-            yield [batch.column(c).slice(a, b - a) for c in columns], shingle_sets(texts[a:b], width)
+    for part in text_parts(batches):
+        texts = [t or "" for t in part.column("text").to_pylist()]
+        yield [part.column(c) for c in columns], shingle_sets(texts, width)
 
 
 def count_shingles(docs: DataFrame, width: int) -> np.ndarray:

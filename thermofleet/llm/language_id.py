@@ -7,12 +7,14 @@ are least out of place in; an n-gram missing from a profile counts as wholly out
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermofleet.llm.work import slices
+from thermofleet.llm.work import text_parts
 
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
@@ -59,19 +61,16 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str, l
             at = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
             return grams[at], np.add.reduceat(counts, at)
 
-        for batch in batches:
-            texts, langs = (batch.column(c).to_pylist() for c in ("text", "lang"))
-            for a, b in slices(texts):
-                by_lang: dict[str, list] = {}
-                for text, lang in zip(texts[a:b], langs[a:b], strict=True):
-                    by_lang.setdefault(lang, []).append(text)
-                for lang, own in by_lang.items():
-                    found = letter_grams("\n".join(own))
-                    if len(found):
-                        held.setdefault(lang, []).append(
-                            np.unique(found, return_counts=True))
-                        if len(held[lang]) >= 16:
-                            held[lang] = [merged(held[lang])]
+        for part in text_parts(batches):
+            by_lang: dict[str, list] = {}
+            for text, lang in zip(*(part.column(c).to_pylist() for c in ("text", "lang")), strict=True):
+                by_lang.setdefault(lang, []).append(text)
+            for lang, own in by_lang.items():
+                found = letter_grams("\n".join(own))
+                if len(found):
+                    held.setdefault(lang, []).append(np.unique(found, return_counts=True))
+                    if len(held[lang]) >= 16:
+                        held[lang] = [merged(held[lang])]
         for lang, parts in held.items():
             grams, counts = merged(parts)
             yield pa.RecordBatch.from_arrays(
@@ -123,16 +122,17 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]],
     first language by name. Existing columns named ``lang_pred`` or ``score`` are replaced.
     """
     kept = docs.drop("lang_pred", "score")
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema]
-                       + ["lang_pred string", "score double"])
 
-    def judge(batches):
+    @F.arrow_udf("lang_pred string, score double")
+    def judge(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = RankOrder(profiles, size)
-        for batch in batches:
-            found = [model.predict(t) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([f[0] for f in found], pa.string()),
-                 pa.array([f[1] for f in found], pa.float64())],
-                [*batch.schema.names, "lang_pred", "score"])
-
-    return kept.mapInArrow(judge, schema)
+        for own in texts:
+            parts = text_parts([pa.RecordBatch.from_arrays([own], ["text"])])
+            found = [model.predict(t) for part in parts for t in part.column("text").to_pylist()]
+            yield pa.StructArray.from_arrays(
+                [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
+                ["lang_pred", "score"])
+
+    # Called nondeterministic so that a filter on the result doesn't judge each text again.
+    judged = judge.asNondeterministic()("text")
+    return kept.select(F.struct("*").alias("row"), judged.alias("found")).select("row.*", "found.*")
