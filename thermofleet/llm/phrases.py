@@ -206,7 +206,7 @@ def mine_phrases(docs: DataFrame, least: int = 10, covered: int = 50, top: int =
     often = _table_of(usual.groupBy(F.shiftrightunsigned("word", 64 - _SLOT_BITS).alias("slot")).agg(
         F.sum("n").alias("value")), 1 << _SLOT_BITS)
     groups = int(often.sum()) // _PART + 1
-    found = stored(_stripes(rows, frequent, often, groups).groupBy("part").applyInArrow(
+    found = stored(_stripes(rows, frequent, often, groups).repartition(groups, "part").groupBy("part").applyInArrow(
         _merge_stripes(least), "one long, two long, three long, a long, most long"), "phrase_counts")
 
     def times(position: str) -> DataFrame:
@@ -236,6 +236,6 @@ def mine_phrases(docs: DataFrame, least: int = 10, covered: int = 50, top: int =
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     scored = alone.union(long).join(langs, "one").withColumn("score", _score(F.col("l"), F.col("r")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    return (scored.withColumn("rank", rank.cast("long")).filter(F.col("rank") <= top)
+    return (scored.withColumn("rank", rank).filter(F.col("rank") <= top)
             .join(F.broadcast(totals), "lang")
-            .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+            .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
