@@ -66,6 +66,8 @@ CASES = [
      ["grain", "node_id", "bucket", "num_records", "inside_temp_avg", "heater_ratio"]),
     ("device_messages", streams.stream_sessions, gateway.session_stats,
      ["session_id", "addr", "node_id", "msgs_rx", "msgs_tx", "errors", "duration_s"]),
+    ("device_messages", streams.stream_verdict_counts, gateway.verdict_counts_daily,
+     ["addr", "day", "verdict", "rows"]),
     ("device_messages", streams.stream_ingest_gateway_log, ingest.ingest_gateway_log,
      ["node_id", "received_at", "inside_temp", "heater_on"]),
     ("controller_events", streams.stream_hysteresis, control.state_transitions,

@@ -46,6 +46,11 @@ OUTPUT = T.StructType([
     T.StructField("heater_enabled", T.BooleanType()),
 ])
 
+# The same with ids and temperatures as text.
+_WRITTEN = T.StructType([
+    T.StructField(f.name, T.StringType()) if f.name in ("node_id", "sender_id", "inside_temp") else f
+    for f in OUTPUT])
+
 STATE = T.StructType([
     T.StructField("session", T.StringType()),
     T.StructField("pending", T.StringType()),
@@ -60,10 +65,13 @@ _ROW = ["_t_us", "seq", "_inbound", "kind", "frame_len", "_has_nonce", "_nonce_k
 
 
 def prepare(messages: DataFrame) -> DataFrame:
-    """Message stream with the typed fields the rules need (nonce as an ordered key)."""
+    """Message stream with the typed fields the rules need (nonce as an ordered key).
+
+    Ids and temperatures go through pandas as text, which tells NaN from null and keeps every digit.
+    """
     return messages.select(
-        "addr", "received_at", "seq", "kind", "frame_len", "sender_id", "inside_temp",
-        "heater_enabled", END_FLAG,
+        "addr", "received_at", "seq", "kind", "frame_len", F.col("sender_id").cast("string"),
+        F.col("inside_temp").cast("string"), "heater_enabled", END_FLAG,
         F.unix_micros("received_at").alias("_t_us"),
         (F.col("direction") == "in").alias("_inbound"),
         F.coalesce(F.col("valid"), F.lit(False)).alias("_valid"),
@@ -75,6 +83,10 @@ def _ts(us: int):
     return pd.Timestamp(us, unit="us", tz="UTC")
 
 
+def _text(number: int | None) -> str | None:
+    return None if number is None else str(number)
+
+
 class _Tracker:
     """An address's open session, its counters and its classified output rows."""
 
@@ -100,7 +112,7 @@ class _Tracker:
         r = self.rules
         self.out.append({
             "out_type": "session", "session_id": r.session_id, "addr": self.addr,
-            "node_id": r.node_id, "connected_at": _ts(r.connected_at),
+            "node_id": _text(r.node_id), "connected_at": _ts(r.connected_at),
             "last_active": _ts(r.last_active),
             "duration_s": (r.last_active - r.connected_at) / 1e6,
             "msgs_rx": self.rx, "msgs_tx": self.tx, "errors": self.err})
@@ -126,7 +138,7 @@ class _Tracker:
             self.out.append({
                 "out_type": "message", "addr": self.addr, "seq": seq,
                 "received_at": _ts(t), "kind": kind, "verdict": verdict,
-                "session_id": r.session_id, "node_id": r.node_id, "sender_id": sender,
+                "session_id": r.session_id, "node_id": _text(r.node_id), "sender_id": _text(sender),
                 "inside_temp": temp, "heater_enabled": heater})
 
     def expire_at(self, watermark_us: int) -> None:
@@ -195,5 +207,22 @@ def tracked(messages: DataFrame, watermark: str = "8 hours", mode: str = "sessio
             ) -> DataFrame:
     """Apply the session rules to a message stream (with an ``_end`` flag column)."""
     rows = prepare(messages.withWatermark("received_at", watermark))
-    return rows.groupBy("addr").applyInPandasWithState(
-        track_sessions(mode), OUTPUT, STATE, "append", "EventTimeTimeout")
+    found = rows.groupBy("addr").applyInPandasWithState(
+        track_sessions(mode), _WRITTEN, STATE, "append", "EventTimeTimeout")
+    return found.select(*[F.col(f.name).cast(f.dataType) for f in OUTPUT])
+
+
+def gap_sessions(messages: DataFrame, watermark: str = "8 hours", gap: str = "30 seconds") -> DataFrame:
+    """Spells of accepted inbound traffic of each address in a message stream (with an ``_end`` flag
+    column), split by silences over 30 s. A late row can join two spells until the watermark has
+    passed them; each is emitted once, when final."""
+    used = (F.col("direction") == "in") & F.col("valid") & F.col("kind").isin("telemetry", "ping")
+    # The end marker goes along so that the watermark passes the last spells. It is told by its null
+    # seq: a filter on the address would be moved up and take it out before the watermark.
+    rows = messages.withWatermark("received_at", watermark).filter(F.col(END_FLAG) | used)
+    spells = rows.groupBy(F.session_window("received_at", gap), "addr").agg(
+        F.min(F.struct("received_at", "seq")).alias("first"), F.max("received_at").alias("ended_at"),
+        F.count("*").alias("messages"))
+    return spells.filter("first.seq is not null").select(
+        F.col("first.seq").alias("gap_session_id"), "addr", F.col("first.received_at").alias("started_at"),
+        "ended_at", "messages")

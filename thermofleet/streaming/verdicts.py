@@ -82,9 +82,12 @@ class VerdictCounter(StatefulProcessor):
 def verdict_increments(messages: DataFrame, watermark: str = "8 hours") -> DataFrame:
     """Increments of the counts per address, UTC day and verdict of a message stream (with an
     ``_end`` flag column)."""
+    none = F.lit(0).cast("long")  # for the end marker: a null would turn a column's numbers into floats
     rows = messages.withWatermark("received_at", watermark).select(
-        "addr", "received_at", F.col(END_FLAG).alias("ends"), F.unix_micros("received_at").alias("t"), "seq",
-        (F.col("direction") == "in").alias("inbound"), F.coalesce("kind", F.lit("")).alias("kind"), "frame_len",
+        "addr", "received_at", F.col(END_FLAG).alias("ends"), F.unix_micros("received_at").alias("t"),
+        F.coalesce("seq", none).alias("seq"),
+        (F.col("direction") == "in").alias("inbound"), F.coalesce("kind", F.lit("")).alias("kind"),
+        F.coalesce("frame_len", none.cast("int")).alias("frame_len"),
         F.col("nonce").isNotNull().alias("has_nonce"), nonce_key("nonce").alias("nonce"),
         (F.coalesce("valid", F.lit(False)) & F.col("kind").isNotNull()).alias("valid"))
     return (rows.filter(F.col("addr").isNotNull() | F.col("ends")).groupBy("addr")
