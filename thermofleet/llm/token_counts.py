@@ -91,11 +91,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: DataFrame,
     keyed = docs.select("doc_id", text.alias("text"),
                         F.unhex(F.md5(text)).alias("digest"),
                         F.octet_length(text).cast("long").alias("n_bytes"))
-    known = cache.filter(F.col("tokenizer") == version).select("digest", "n_tokens")
+
+    def counts_in(rows: DataFrame) -> DataFrame:
+        """One count for each digest, also where two jobs stored it at once."""
+        return rows.filter(F.col("tokenizer") == version).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
 
     row = F.xxhash64("doc_id", "digest")
     missing = (keyed.groupBy("digest").agg(F.min(row).alias("row"))
-               .join(known, "digest", "left_anti"))
+               .join(counts_in(cache), "digest", "left_anti"))
     held = docs.sparkSession.sparkContext.broadcast((tokenizer_path, content))
 
     @F.pandas_udf("long")
@@ -108,5 +111,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: DataFrame,
              .join(missing, ["row", "digest"]).dropDuplicates(["row", "digest"]))
     encoded = texts.select(F.lit(version).alias("tokenizer"), "digest",
                            counted("text").alias("n_tokens"))
-    known = append(encoded).filter(F.col("tokenizer") == version).select("digest", "n_tokens")
-    return keyed.drop("text").join(known, "digest").select("doc_id", "n_bytes", "n_tokens")
+    return keyed.drop("text").join(counts_in(append(encoded)), "digest").select("doc_id", "n_bytes", "n_tokens")
