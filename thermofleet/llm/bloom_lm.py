@@ -8,8 +8,9 @@ and pairs to the tasks that count them, and gets exact totals of the words and t
 back.
 
 A word's probability mixes its share after the word before it, from the filter, with its share
-of all words. Words never seen in training are one class, which gets the share that words seen
-once have. Every document ends with one end token.
+of all words. Words never seen in training get together the share that words seen once have, at
+most half of all. They are taken to be twice as many as the known ones, so that each is less likely
+than any known word. Every document ends with one end token.
 """
 
 from __future__ import annotations
@@ -214,7 +215,7 @@ def score_texts(docs: DataFrame, pair_weight: float = 0.1) -> DataFrame:
     model = answers.filter(F.col("block") == _TOTALS).agg(
         *[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "known", "once")])
     total, known, once = model.first()
-    unseen = max(once, 1) / max(total, 1)
+    unseen = min(max(once, 1) / max(total, 1), 0.5)
 
     def score(coded: pa.Table, answer: pa.Table) -> pa.Table:
         order = np.argsort(answer.column("part").to_numpy())
@@ -233,11 +234,11 @@ def score_texts(docs: DataFrame, pair_weight: float = 0.1) -> DataFrame:
         pairs, inner = _pairs(words[flat], lengths)
         levels = np.zeros(len(flat), dtype=np.int64)
         levels[inner] = joined("levels", np.uint8)[np.unique(pairs, return_inverse=True)[1]]
-        alone = np.where(counts > 0, (1 - unseen) * counts / max(total, 1), unseen)[flat]
+        alone = np.where(counts > 0, (1 - unseen) * counts / max(total, 1), unseen / (2 * known + 1))[flat]
         base = np.log10((counts + 1) / (total + known + 1))[flat]
         own = counts[flat]
         before = np.append(1, own[:-1])
-        together = np.where(levels > 0, (3 * 2.0 ** (levels - 1) - 1) / 2, 0)
+        together = np.where(levels > 0, 2.0 ** (levels - 1), 0)  # the least, so shares don't pass 1
         share = np.minimum(together / np.maximum(before, 1), 1)
         mixed = np.where(inner & (before > 0), pair_weight * share + (1 - pair_weight) * alone, alone)
         return pa.table({
