@@ -10,6 +10,7 @@ places are final. The window grows until both ends are such places or the parts'
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 #: Split pattern that belongs to the rank files.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: White space, as the pattern means it, too long for the pattern's matcher.
+_ENDLESS = re.compile(r"[^\S\x1c-\x1f]{100000,}")
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ranks of a rank file on the driver's disk (one pair per line)."""
@@ -36,6 +40,7 @@ class TreeCodec:
         self.leaf = leaf
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
                                           special_tokens={})
+        self.piece = tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.lengths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         self.lengths[list(ranks.values())] = [len(token) for token in ranks]
 
@@ -44,7 +49,15 @@ class TreeCodec:
         return self._part(text, 0, len(text))
 
     def _short(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, disallowed_special=())
+        """Tokens of a text taken at once. A run of white space is one split, but for its last
+        character if text follows."""
+        run = _ENDLESS.search(text)
+        if not run:
+            return self.encoding.encode_to_numpy(text, disallowed_special=())
+        end = run.end() - (run.end() < len(text))
+        return np.concatenate((self._short(text[:run.start()]),
+                               self.piece.encode_to_numpy(text[run.start():end], disallowed_special=()),
+                               self._short(text[end:])))
 
     def _part(self, text: str, a: int, b: int) -> np.ndarray:
         if b - a <= self.leaf:

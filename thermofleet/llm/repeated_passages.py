@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermofleet.llm.hashing import chained, hash_words, signed
-from thermofleet.llm.work import slices, stored
+from thermofleet.llm.work import free_name, slices, stored
 
 ANCHOR_WORDS = 8
 _MOST_EDGES = 60  # of a path, so that one long can flag them
@@ -95,10 +95,10 @@ def _opened(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
         work, "anchor long, path long, copies long, place int, edge long")
 
 
-def _cut(batches, length: int, columns: list[str]):
-    """``columns`` of each batch with repeated passages cut from ``text``."""
+def _cut(batches, length: int, columns: list[str], found: str):
+    """``columns`` of each batch with repeated passages cut from ``text``; column ``found`` marks them."""
     for batch in batches:
-        texts, marks = batch.column("text").to_pylist(), batch.column("marks").to_pylist()
+        texts, marks = batch.column("text").to_pylist(), batch.column(found).to_pylist()
         kept, totals, removed = list(texts), [0] * len(texts), [0] * len(texts)
         for a, b in slices([t or "" for t in texts]):
             words = hash_words([t or "" for t in texts[a:b]], fold_case=False)
@@ -138,9 +138,11 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     if not ANCHOR_WORDS < length < ANCHOR_WORDS + _MOST_EDGES:
         raise ValueError(f"length must be {ANCHOR_WORDS + 1} to {ANCHOR_WORDS + _MOST_EDGES - 1}")
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    keyed = docs.select(*columns, F.xxhash64(F.col("doc_id").cast("string"), "text").alias("row"))
+    key, found = free_name(docs, "row"), free_name(docs, "marks")
+    whole = docs.select(*columns, F.xxhash64(F.col("doc_id").cast("string"), "text").alias(key))
+    keyed = whole.select(F.col(key).alias("row"), "text")
 
-    paths = stored(_paths(keyed.select("row", "text"), length), "repeats_paths")
+    paths = stored(_paths(keyed, length), "repeats_paths")
     again = paths.groupBy("anchor").agg(F.count("*").alias("total")).filter("total > 1")
     paths = stored(paths.join(again.select("anchor"), "anchor"), "repeats_candidates")
     distinct = paths.groupBy("anchor", "path").agg(
@@ -157,8 +159,8 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
              .union(distinct.filter("variants = 1")
                     .select("anchor", "path", F.expr("shiftleft(1L, n) - 1"))))
     marks = (paths.join(flags, ["anchor", "path"]).groupBy("row")
-             .agg(F.collect_set(F.struct("start", "edges")).alias("marks")))
+             .agg(F.collect_set(F.struct("start", "edges")).alias(found)).withColumnRenamed("row", key))
     schema = ", ".join([f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns]
                        + ["n_words long", "n_removed long"])
-    return keyed.join(marks, "row", "left").mapInArrow(
-        lambda batches: _cut(batches, length, columns), schema)
+    return whole.join(marks, key, "left").mapInArrow(
+        lambda batches: _cut(batches, length, columns, found), schema)

@@ -23,6 +23,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def slices(texts: list[str], max_chars: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of ``texts`` of at most ``max_chars`` characters together; a
     longer text gets a range of its own. Keeps numpy temporaries small."""
