@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from thermofleet.llm import (bpe, decontaminate, jaccard_join, language_id,
                              repeated_passages)
-from thermofleet.llm.work import stored
+from thermofleet.llm.work import free_name, stored
 from thermofleet.sources.tables import table_path
 
 
@@ -26,26 +26,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, location: str) ->
             .select(*[lang if c == "lang" else c for c in docs.columns]))
 
 
-def _with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number that names each row by id and text, for ids may be missing or clash."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+def _with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number that names each row by id and text, for ids may be missing or clash;
+    and the name of that column."""
+    key = free_name(docs, "row_key")
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, one without an id
     only where none has one. Rows that repeat both id and text are one document."""
-    keyed = _with_row_key(docs)
-    groups = (jaccard_join.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-              .select(F.col("doc_id").alias("row_key"), "component_id").distinct())
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
-    kept = (keyed.select("row_key", "doc_id").distinct().join(groups, "row_key")
-            .groupBy("component_id").agg(first.alias("first")).select("first.row_key"))
-    return keyed.join(kept, "row_key").dropDuplicates(["row_key"]).select(*docs.columns)
+    keyed, key = _with_row_key(docs)
+    groups = (jaccard_join.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias(key), "component_id").distinct())
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("row_key")))
+    kept = (keyed.select(key, "doc_id").distinct().join(groups, key)
+            .groupBy("component_id").agg(first.alias("first")).select(F.col("first.row_key").alias(key)))
+    return keyed.join(kept, key).dropDuplicates([key]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Cut passages of 35 words and more that occur more than once."""
     left = repeated_passages.remove_repeats(docs)
+    if "n_chars" not in docs.columns:
+        return left.select(*docs.columns)
     size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(
         docs.schema["n_chars"].dataType).alias("n_chars")
     return left.select(*[size if c == "n_chars" else c for c in docs.columns])
@@ -54,10 +58,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     items = spark.read.parquet(table_path(location, "benchmark"))
-    keyed = _with_row_key(docs)
-    leaks = (decontaminate.find_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"), items)
-             .select(F.col("doc_id").alias("row_key")).distinct())
-    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
+    keyed, key = _with_row_key(docs)
+    leaks = (decontaminate.find_leaks(keyed.select(F.col(key).alias("doc_id"), "text"), items)
+             .select(F.col("doc_id").alias(key)).distinct())
+    return keyed.join(leaks, key, "left_anti").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
