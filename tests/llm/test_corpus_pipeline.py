@@ -32,3 +32,17 @@ def test_leaks_with_missing_and_clashing_ids(spark, scratch):
     rows = [(None, a), (None, a + " " + item), (7, b), (7, item)]
     got = left(corpus_pipeline.drop_benchmark_leaks, spark, rows, scratch)
     assert {(r.doc_id, r.text) for r in got} == {(None, a), (7, b)}
+
+
+def test_all_stages_in_a_row(spark, scratch):
+    a, b, item, shared, c, d = map(invented, range(10, 16))
+    rows = [(1, a, "en", "kept"), (2, a, "en", "copy"), (3, "123 456", None, "no letter"),
+            (4, f"{b} {item}", None, "leak"), (5, f"{c} {shared}", "en", "part"),
+            (6, f"{shared} {d}", "en", "part"), (None, None, None, None)]
+    (spark.createDataFrame(rows, "doc_id long, text string, lang string, row_key string")
+     .write.parquet(scratch + "/documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(scratch + "/benchmark.parquet")
+    got = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
+    assert {i: r.text.strip() for i, r in got.items()} == {1: a, 5: c, 6: d}
+    assert {r.row_key for r in got.values()} == {"kept", "part"}
+    assert all(r.intact and r.n_tokens == len(r.ids) > 0 for r in got.values())
