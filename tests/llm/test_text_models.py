@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from thermofleet.llm import (bloom_lm, bpe, decontaminate, kneser_ney, language_id,
-                             token_counts, url_filter)
+                             queries, token_counts, url_filter)
 
 ODD = [None, "", " ", "\n\n  \t", "I'll we've 123 abc", "a" * 3000, " " * 500 + "x", "世界 \U0001f600 é",
        "<|endoftext|> text", "don't stop \r\n now", "same", "same"]
@@ -133,3 +133,14 @@ def test_longest_rule_decides(spark):
     assert [(r.host, r.rule, r.verdict) for r in got] == [
         ("www.a.org", "a.org/x/", "block"), ("a.org", "org/", "allow"), ("b.com", None, "allow"),
         ("", None, "allow"), ("", None, "allow"), ("a.org", None, "allow")]
+
+
+def test_pages_follow_the_listed_rules(spark, scratch):
+    # Made-up addresses.
+    urls = ["http://a.org/es/1", "http://www.example.org/es/1", "http://example.org/en/12", "http://example.org/en/2",
+            "http://x.com/fr/", "http://x.com/de/"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    got = queries.page_url_verdicts(spark, scratch).orderBy("page_id").collect()
+    assert [(r.rule, r.verdict) for r in got] == [
+        ("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("org/", "allow"),
+        ("com/fr/", "allow"), ("com/de/", "block")]
