@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -107,6 +109,32 @@ def test_stream_restart_equals_batch(spark, data_dir, scratch, table, job, twin,
     assert_same(again, twin(spark, location), columns)
 
 
+def _gap_sessions(spark, location):
+    return (gateway.sessionize_gap(spark, location).groupBy("gap_session_id")
+            .agg(F.count("*").alias("messages")))
+
+
+# Jobs whose logs may lie in many files.
+IN_FILES = {
+    "stream_verdict_counts",
+}
+FILE_CASES = [c for c in [*CASES, ("device_messages", streams.stream_gap_sessions, _gap_sessions,
+                                   ["gap_session_id", "messages"])] if c[1].__name__ in IN_FILES]
+
+
+@pytest.mark.parametrize("table, job, twin, columns", FILE_CASES, ids=[c[1].__name__ for c in FILE_CASES])
+def test_log_in_many_files_equals_batch(spark, data_dir, scratch, table, job, twin, columns):
+    location = f"{scratch}/tables"
+    for name in OTHER_TABLES:
+        df = read_table(spark, f"{data_dir}/sf0.001", name)
+        df = df.repartitionByRange(8, *(POSITION[table] or ["received_at"])) if name == table else df
+        df.write.parquet(f"{location}/{name}.parquet")
+    got = job(spark, location, root=f"{scratch}/job")
+    assert_same(got, (twin or _all_rollups)(spark, location), columns)
+    batches = [n for n in os.listdir(f"{scratch}/job/checkpoint/commits") if n.isdigit()]
+    assert len(batches) <= 4  # all files, the end marker, and one after each that only moves time on
+
+
 def test_streamed_configuration_equals_merged(spark, data_dir, scratch):
     from thermofleet.operators import configuration as C
     source = f"{data_dir}/sf0.001"
