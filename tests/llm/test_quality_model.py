@@ -84,3 +84,10 @@ def test_odd_words_in_sound_prose_count(spark):
             .withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en")))
     got = {r.doc_id: r.keep for r in kneser_ney.judge_quality(docs, docs.filter("doc_id < 40")).collect()}
     assert not got[60] and sum(got[i] for i in range(60)) >= 55
+
+
+def test_every_trusted_document_is_learnt(spark):
+    texts = [chr(0x4E00 + i) * 40 for i in range(20)]  # made up: no document shares a character
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit("zh"))
+    got = kneser_ney.judge_quality(docs, docs.select("doc_id")).collect()
+    assert len(got) == 20 and max(r.perplexity for r in got) < 10
