@@ -117,6 +117,7 @@ def _gap_sessions(spark, location):
 # Jobs whose logs may lie in many files.
 IN_FILES = {
     "stream_verdict_counts",
+    "stream_latest",
 }
 FILE_CASES = [c for c in [*CASES, ("device_messages", streams.stream_gap_sessions, _gap_sessions,
                                    ["gap_session_id", "messages"])] if c[1].__name__ in IN_FILES]
