@@ -118,6 +118,7 @@ def _gap_sessions(spark, location):
 IN_FILES = {
     "stream_verdict_counts",
     "stream_latest",
+    "stream_gap_sessions",
 }
 FILE_CASES = [c for c in [*CASES, ("device_messages", streams.stream_gap_sessions, _gap_sessions,
                                    ["gap_session_id", "messages"])] if c[1].__name__ in IN_FILES]
