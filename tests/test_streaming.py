@@ -200,3 +200,19 @@ def test_late_reading_rewrites_only_its_buckets(spark, scratch):
     batch(2, late)
     assert all(written(g, 2) == [] for g in expected)
     assert rows(store.rollups(), store.rollups().columns) == before
+
+
+def test_store_has_one_file_a_partition(spark, scratch):
+    found = [(ts(2025, 3, day, 10, node % 60), node, 20.0, True) for day in (3, 4, 5) for node in range(60)]
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        store = RollupStore(spark, scratch)
+        store.apply_batch(readings(spark, found), 0)
+    finally:
+        spark.conf.set(name, before)
+    for folder, partitions in ((f"{scratch}/readings", 3), (store.table_root("Minute"), 3),
+                               (store.table_root("Hour"), 3), (store.table_root("Day"), 1)):
+        files = [name for _, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+        assert len(files) == partitions

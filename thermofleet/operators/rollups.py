@@ -33,14 +33,13 @@ def distinct_readings(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["node_id", "received_at"])
 
 
-def rollup_minute(raw: DataFrame, collapse_repeats: bool = True) -> DataFrame:
+def rollup_minute(raw: DataFrame, collapse_repeats: bool = True, **more: F.Column) -> DataFrame:
     """Per node and UTC minute: last_raw, num_records, min/max/mean temperature, heater share.
 
     ``raw`` holds stored rows, repeats allowed; pass ``collapse_repeats=False`` only for
-    input already unique on ``(node_id, received_at)``.
+    input already unique on ``(node_id, received_at)``. ``more`` are further aggregates by name.
     """
-    rows = raw.select("node_id", "received_at", "inside_temp", "heater_on",
-                      bucket_floor("received_at", "Minute").alias("ts"))
+    rows = raw.withColumn("ts", bucket_floor("received_at", "Minute"))
     if collapse_repeats:
         rows = (rows.repartition("node_id", "ts")
                 .dropDuplicates(["node_id", "ts", "received_at"]))
@@ -51,8 +50,9 @@ def rollup_minute(raw: DataFrame, collapse_repeats: bool = True) -> DataFrame:
              F.min("inside_temp").alias("inside_temp_min"),
              F.max("inside_temp").alias("inside_temp_max"),
              F.avg(F.col("inside_temp").cast("double")).alias("inside_temp_avg"),
-             F.avg(F.col("heater_on").cast("int")).cast("float").alias("heater_ratio"))
-        .select(*MINUTE_COLUMNS)
+             F.avg(F.col("heater_on").cast("int")).cast("float").alias("heater_ratio"),
+             *[column.alias(name) for name, column in more.items()])
+        .select(*MINUTE_COLUMNS, *more)
     )
 
 

@@ -98,7 +98,7 @@ STORED = T.StructType([
 ])
 
 # The stored table that each coarser grain is built from, in the order of building.
-BUILT_FROM = {"Hour": "Minute", "Day": "Minute", "Week": "Day", "Month": "Day"}
+BUILT_FROM = {"Hour": "Minute", "Day": "Hour", "Week": "Day", "Month": "Day"}
 
 # The period that one partition of each grain's table covers.
 PARTITION_OF = {"Minute": "Day", "Hour": "Day", "Day": "Month", "Week": "Month", "Month": "Month"}
@@ -137,8 +137,8 @@ class RollupStore:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch's new readings and rebuild the buckets they fall into.
 
-        The touched buckets come from the batch as stored, so a retried batch rebuilds the
-        same ones. Stored rows keep their count-weighted sums, so coarser means are exact.
+        A bucket is rebuilt if any of its parts is of this batch as stored, so a retried batch
+        rebuilds the same ones. Stored rows keep their count-weighted sums, so coarser means are exact.
         """
         rows = batch.filter(~F.col(END_FLAG)) if END_FLAG in batch.columns else batch
         tag = batch_name(batch_id)
@@ -146,37 +146,39 @@ class RollupStore:
         days = rows.select(F.to_date("received_at").alias("partition_date")).distinct()
         kept, _ = I.pick_new_readings(candidates, self.readings(days))
         kept = kept.withColumn("partition_date", F.to_date("received_at"))
-        writers.append_partitioned(kept.select(*schemas.READINGS.fieldNames()),
-                                   f"{self.root}/readings", tag)
-        new = (writers.read_appended(self.spark, f"{self.root}/readings", schemas.READINGS,
-                                     with_batch=True).filter(F.col("batch") == tag))
-
-        touched = _buckets(new, "Minute")
-        raw = (self.readings(new.select("partition_date").distinct())
-               .withColumn("bucket", bucket_floor("received_at", "Minute"))
-               .join(touched, ["node_id", "bucket"], "left_semi"))
-        self._write(_minutes(raw), "Minute", tag)
+        self._append(kept.select(*schemas.READINGS.fieldNames()), f"{self.root}/readings", tag)
+
+        stored = self._table(f"{self.root}/readings", schemas.READINGS)
+        days = stored.filter(F.col("batch") == tag).select("partition_date").distinct()
+        self._write(_minutes(stored.join(days, "partition_date", "left_semi")), "Minute", tag)
         for grain, finer in BUILT_FROM.items():
-            touched = _buckets(new, grain)
-            parts = (self._newest(finer, _partitions(touched, grain, finer))
-                     .withColumn("bucket", bucket_floor("bucket", grain))
-                     .join(touched, ["node_id", "bucket"], "left_semi"))
+            touched = days.select(bucket_floor(F.col("partition_date").cast("timestamp"), grain).alias("bucket"))
+            parts = self._newest(finer, _partitions(touched, grain, finer), within=grain)
             self._write(_composed(parts), grain, tag)
 
+    def _append(self, rows: DataFrame, folder: str, tag: str) -> None:
+        """Append rows gathered by partition, so that each has few files however many tasks made it."""
+        writers.append_partitioned(rows.hint("rebalance", "partition_date"), folder, tag)
+
     def _write(self, rows: DataFrame, grain: str, tag: str) -> None:
+        """Store those of the buckets that batch ``tag`` has changed."""
         period = F.to_date(bucket_floor("bucket", PARTITION_OF[grain]))
-        writers.append_partitioned(
-            rows.withColumn("partition_date", period).select(*STORED.fieldNames()),
-            self.table_root(grain), tag)
+        changed = rows.filter(F.col("batch") == tag).withColumn("partition_date", period)
+        self._append(changed.select(*STORED.fieldNames()), self.table_root(grain), tag)
 
-    def _newest(self, grain: str, partitions: DataFrame | None = None) -> DataFrame:
-        """Newest version of each bucket of ``grain``, of all or the given partitions."""
+    def _newest(self, grain: str, partitions: DataFrame | None = None, within: str | None = None) -> DataFrame:
+        """Newest version of each bucket of ``grain``, of all or the given partitions, with its
+        ``batch``; and with the bucket of the coarser grain ``within`` as ``whole``."""
         versions = self._table(self.table_root(grain), STORED)
+        keys = ["node_id", "bucket"]
         if partitions is not None:
             versions = versions.join(partitions, "partition_date", "left_semi")
-        newest = Window.partitionBy("node_id", "bucket").orderBy(F.desc("batch"))
-        return (versions.withColumn("_r", F.row_number().over(newest))
-                .filter(F.col("_r") == 1).drop("_r", "batch"))
+        if within is not None:
+            # Dealt by the coarser bucket, versions need no second shuffle to be put together.
+            versions = versions.withColumn("whole", bucket_floor("bucket", within)).repartition("node_id", "whole")
+            keys.append("whole")
+        newest = Window.partitionBy(*keys).orderBy(F.desc("batch"))
+        return versions.withColumn("_r", F.row_number().over(newest)).filter(F.col("_r") == 1).drop("_r")
 
     def rollups(self) -> DataFrame:
         """Every grain's buckets, each from its newest version."""
@@ -185,11 +187,6 @@ class RollupStore:
         return reduce(DataFrame.unionByName, tables)
 
 
-def _buckets(readings: DataFrame, grain: str) -> DataFrame:
-    """The buckets of ``grain`` that ``readings`` fall into."""
-    return readings.select("node_id", bucket_floor("received_at", grain).alias("bucket")).distinct()
-
-
 def _partitions(buckets: DataFrame, grain: str, finer: str) -> DataFrame:
     """Partitions of the ``finer`` table that hold parts of these buckets of ``grain``; a
     week may reach into a second month."""
@@ -199,22 +196,23 @@ def _partitions(buckets: DataFrame, grain: str, finer: str) -> DataFrame:
 
 
 def _minutes(readings: DataFrame) -> DataFrame:
-    """Minute buckets of unique readings, with their count-weighted sums."""
+    """Minute buckets of unique readings, with their count-weighted sums and newest batch."""
     n, ratio = F.col("num_records"), F.col("heater_ratio").cast("double")
-    return (R.rollup_minute(readings, collapse_repeats=False)
+    return (R.rollup_minute(readings, collapse_repeats=False, batch=F.max("batch"))
             .select("node_id", F.col("ts").alias("bucket"), "num_records", "inside_temp_min",
                     "inside_temp_max", "inside_temp_avg", ratio.alias("heater_ratio"),
                     (F.col("inside_temp_avg") * n).alias("sum_temp_n"),
-                    (ratio * n).alias("sum_heater_n")))
+                    (ratio * n).alias("sum_heater_n"), "batch"))
 
 
 def _composed(parts: DataFrame) -> DataFrame:
-    """Buckets put together from the stored rows of a finer grain."""
-    return (parts.groupBy("node_id", "bucket")
+    """Buckets ``whole`` put together from the stored rows of a finer grain, with their newest batch."""
+    return (parts.groupBy("node_id", "whole")
             .agg(F.sum("num_records").alias("num_records"),
                  F.min("inside_temp_min").alias("inside_temp_min"),
                  F.max("inside_temp_max").alias("inside_temp_max"),
                  F.sum("sum_temp_n").alias("sum_temp_n"),
-                 F.sum("sum_heater_n").alias("sum_heater_n"))
+                 F.sum("sum_heater_n").alias("sum_heater_n"), F.max("batch").alias("batch"))
+            .withColumnRenamed("whole", "bucket")
             .withColumn("inside_temp_avg", F.try_divide("sum_temp_n", "num_records"))
             .withColumn("heater_ratio", F.try_divide("sum_heater_n", "num_records")))
