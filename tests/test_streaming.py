@@ -216,3 +216,16 @@ def test_store_has_one_file_a_partition(spark, scratch):
                                (store.table_root("Hour"), 3), (store.table_root("Day"), 1)):
         files = [name for _, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
         assert len(files) == partitions
+
+
+def test_hourly_stream_keeps_one_state_row_an_hour(spark, scratch):
+    from thermofleet.streaming import core
+    from thermofleet.streaming.rollups import hourly_rollup
+    found = [(ts(2025, 3, 3, 10, minute, second), 1, 20.0, True) for minute in range(60) for second in (0, 30)]
+    readings(spark, found).write.parquet(f"{scratch}/telemetry_raw.parquet")
+    src = core.table_stream(spark, scratch, "telemetry_raw", schemas.READINGS)
+    writer = (hourly_rollup(core.with_end(src, None)).writeStream.outputMode("append").format("parquet")
+              .option("path", f"{scratch}/out"))
+    query = core.run_available(writer, f"{scratch}/checkpoint")
+    held = [operator.numRowsTotal for progress in query.recentProgress for operator in progress.stateOperators]
+    assert max(held) == 1

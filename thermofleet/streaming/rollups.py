@@ -1,14 +1,14 @@
 """Streaming rollups: tumbling-window hours, and stored rollups kept current by batch.
 
-``tumbling_rollup`` is the append-mode twin of the batch rollups up to weeks: exact
-repeats are dropped with the watermark, minutes are tumbling windows, and coarser
-buckets are windows over the minutes' event time, so each bucket is emitted once, when
-final.
+``tumbling_rollup`` is the append-mode twin of the batch rollups up to weeks. Its state holds
+one row per node and hour with the readings of that hour, each once; when the watermark has
+passed an hour, its minutes are put together from them. Coarser buckets are windows over the
+hours' event time, so each bucket is emitted once, when final.
 
 ``RollupStore`` keeps one stored table per grain current as readings stream in, late rows
 included. Each micro-batch stores its new readings, then rebuilds only the buckets those
-readings fall into: minutes from the stored readings, hours and days from the stored
-minutes, weeks and months from the stored days. The rebuilt buckets are added as a new
+readings fall into: minutes from the stored readings, hours from the stored minutes, days
+from the stored hours, weeks and months from the stored days. The rebuilt buckets are added as a new
 version and a reader takes each bucket from its newest one, so a late row updates its
 bucket and never adds a second one, and a repeat changes nothing. Nothing is overwritten.
 """
@@ -44,24 +44,16 @@ WINDOW_OF = {"Minute": ("1 minute", None), "Hour": ("1 hour", None), "Day": ("1
 def tumbling_rollup(readings: DataFrame, grain: str, watermark: str = "4 days") -> DataFrame:
     """Append-mode rollup of a reading stream at Minute, Hour, Day or Week grain.
 
-    Minutes are tumbling windows; coarser buckets are windows over the minutes' event
-    time, weighted by count exactly as the batch rollups are. Columns as the batch
-    rollup of the grain, with the bucket column named as it names it.
+    Columns as the batch rollup of the grain, with the bucket column named as it names it;
+    coarse means are weighted by count exactly as the batch rollups' are.
     """
     from thermofleet.functions.timegrid import canonical_grain
     g = canonical_grain(grain)
     if g not in WINDOW_OF:
         raise ValueError("months have no fixed width; use RollupStore for them")
-    rows = (readings.withWatermark("received_at", watermark)
-            .dropDuplicates(["node_id", "received_at"]))
-    real = rows.filter(~F.col(END_FLAG)) if END_FLAG in readings.columns else rows
-    minutes = (real.groupBy(F.window("received_at", "1 minute").alias("w"), "node_id")
-               .agg(F.max("received_at").alias("last_raw"), F.count(F.lit(1)).alias("n"),
-                    F.min("inside_temp").alias("mn"), F.max("inside_temp").alias("mx"),
-                    F.avg(F.col("inside_temp").cast("double")).alias("av"),
-                    F.avg(F.col("heater_on").cast("int")).cast("float").alias("hr")))
+    minutes = _final_minutes(readings.withWatermark("received_at", watermark))
     if g == "Minute":
-        return minutes.select("node_id", F.col("w.start").alias("ts"), "last_raw",
+        return minutes.select("node_id", "ts", "last_raw",
                               F.col("n").alias("num_records"),
                               F.col("mn").alias("inside_temp_min"),
                               F.col("mx").alias("inside_temp_max"),
@@ -82,6 +74,38 @@ def tumbling_rollup(readings: DataFrame, grain: str, watermark: str = "4 days")
                          "heater_ratio")
 
 
+def _final_minutes(readings: DataFrame) -> DataFrame:
+    """Minutes of every hour that the watermark has passed; ``w`` is the hour's window.
+
+    A row of state per hour instead of one per reading keeps the state small. The end marker
+    counts as no reading; it is left out after the aggregation, for a filter before it would also
+    keep it from moving the watermark.
+    """
+    reading = F.struct("received_at", "inside_temp", "heater_on", bucket_floor("received_at", "Minute").alias("ts"))
+    if END_FLAG in readings.columns:
+        reading = F.when(~F.col(END_FLAG), reading)
+    hours = (readings.groupBy(F.window("received_at", "1 hour").alias("w"), "node_id")
+             .agg(F.sort_array(F.collect_set(reading)).alias("found")).filter(F.size("found") > 0))
+    # Readings are sorted by time, so a repeated one follows its first and a minute's lie together.
+    once = hours.select("w", "node_id", F.filter("found", lambda r, i: ~r["received_at"].eqNullSafe(
+        F.get("found", i - 1)["received_at"])).alias("found"))
+    begins = once.withColumn("first", F.filter(
+        F.sequence(F.lit(1), F.size("found")),
+        lambda i: ~F.get("found", i - 1)["ts"].eqNullSafe(F.get("found", i - 2)["ts"])))
+    parts = begins.select("w", "node_id", F.explode(F.transform("first", lambda i, k: F.slice(
+        "found", i, F.coalesce(F.get("first", k + 1), F.size("found") + 1) - i))).alias("r"))
+
+    def mean(values):
+        known = F.filter(values, lambda v: v.isNotNull())
+        return F.try_divide(F.aggregate(known, F.lit(0.0), lambda total, v: total + v), F.size(known))
+
+    return parts.select(
+        "w", "node_id", F.col("r")[0]["ts"].alias("ts"), F.array_max("r.received_at").alias("last_raw"),
+        F.size("r").cast("long").alias("n"), F.array_min("r.inside_temp").alias("mn"),
+        F.array_max("r.inside_temp").alias("mx"), mean(F.col("r.inside_temp").cast("array<double>")).alias("av"),
+        mean(F.transform("r.heater_on", lambda on: on.cast("double"))).cast("float").alias("hr"))
+
+
 VALUES = ["num_records", "inside_temp_min", "inside_temp_max", "inside_temp_avg", "heater_ratio"]
 
 STORED = T.StructType([
