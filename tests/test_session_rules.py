@@ -26,7 +26,8 @@ def walked(rows):
     return found
 
 
-def test_verdicts_with_many_sessions_an_epoch(spark):
+def busy_log():
+    """Messages of three addresses with many sessions, made up for these tests."""
     pick = random.Random(8)
     rows, t = [], dict.fromkeys(["a:1", "b:2", "c:3"], START)
     for seq in range(1500):
@@ -37,10 +38,32 @@ def test_verdicts_with_many_sessions_an_epoch(spark):
         nonce = None if kind == "handshake" else pick.choice([None, 0, 1, 1, 2, 3, seq, 2 ** 63 + seq])
         rows.append(message(seq, t[addr], addr, pick.choice(["in"] * 7 + ["out"]), kind,
                             pick.choice([9, 40, 40, 40, 40]), nonce, pick.random() > 0.1, pick.choice([None, 7, 8])))
+    return rows
+
+
+def test_verdicts_with_many_sessions_an_epoch(spark):
+    rows = busy_log()
+    got = S.session_verdicts(messages(spark, rows))
+    assert {(r.seq, r.verdict, r.session_id, r.node_id) for r in got.collect()} == walked(rows)
+
+
+def test_verdicts_of_days_too_large_for_one_piece(spark, monkeypatch):
+    rows = busy_log()
+    monkeypatch.setattr(S, "WHOLE_ROWS", 480)  # some addresses in one piece, others in chunks
     got = S.session_verdicts(messages(spark, rows))
     assert {(r.seq, r.verdict, r.session_id, r.node_id) for r in got.collect()} == walked(rows)
 
 
+def test_log_is_dealt_out_once(spark, monkeypatch):
+    # One checkpoint for an ordinary log: each one more would deal out and write the whole log again.
+    rows = [message(1, START, kind="handshake"), message(2, START + dt.timedelta(minutes=10), nonce=1)]
+    log = messages(spark, rows)
+    made, cut = [], S.cut
+    monkeypatch.setattr(S, "cut", lambda df: made.append(df) or cut(df))
+    S.session_verdicts(log)
+    assert len(made) == 1
+
+
 def test_odd_values_pass_unchanged(spark):
     node = 1152921504606846977
     rows = [message(1, START, kind="handshake", sender_id=node),
