@@ -65,11 +65,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Add the token ids of each text, their number, and whether they decode to the text."""
+    """Add the token ids of each text, their number, and whether they decode to the text.
+
+    The ids are stored before they are decoded: a task that did both would hold two Python
+    workers, each with its own copy of the vocabulary."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"],
                                         "byte_bpe_multi_50k.tiktoken"))
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return (bpe.decode(bpe.encode(docs, ranks), ranks)
+    encoded = stored(bpe.encode(docs, ranks), "corpus/encoded")
+    return (bpe.decode(encoded, ranks)
             .withColumns({"n_tokens": F.size("ids").cast("long"), "intact": F.col("decoded") == text})
             .drop("decoded"))
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
+from thermofleet.llm import jaccard_join
 
 
 def invented(seed):
@@ -46,3 +49,15 @@ def test_all_stages_in_a_row(spark, scratch):
     assert {i: r.text.strip() for i, r in got.items()} == {1: a, 5: c, 6: d}
     assert {r.row_key for r in got.values()} == {"kept", "part"}
     assert all(r.intact and r.n_tokens == len(r.ids) > 0 for r in got.values())
+
+
+def test_no_task_needs_two_python_workers(spark, monkeypatch):
+    """Each worker keeps its memory, so a task that needs two doubles what an executor holds."""
+    docs = spark.createDataFrame([(i, invented(i)) for i in range(4)], "doc_id long, text string").repartition(2)
+    plan = corpus_pipeline.encode_tokens(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
+
+    monkeypatch.setattr(type(docs), "rdd", property(lambda self: 1 / 0))
+    counts = jaccard_join.count_shingles(docs, 3)
+    assert counts.sum() == 4 * 78 and counts.dtype == np.int64
+    assert jaccard_join.count_shingles(docs.limit(0), 3).sum() == 0
