@@ -22,7 +22,7 @@ from thermofleet.operators.fleet import newest_per_node
 from thermofleet.operators.rollups import filter_readings
 from thermofleet.operators.scans import cut
 from thermofleet.plans.gateway import AS_OF, STATS_CTE, with_verdicts
-from thermofleet.plans.ingest import INGEST_GATEWAY_LOG_SQL
+from thermofleet.plans.ingest import INGEST_GATEWAY_LOG_SQL, LOG_COLUMNS
 from thermofleet.session import work_dir
 from thermofleet.sources import writers
 from thermofleet.sources.tables import read_table
@@ -44,9 +44,9 @@ class FleetTables:
     def _store(self) -> RollupStore:
         return RollupStore(self.spark, f"{self.root}/store", upto=self.run())
 
-    def readings(self) -> DataFrame:
-        """Stored readings, partitioned by ``partition_date``."""
-        return self._store().readings()
+    def readings(self, days: DataFrame | None = None) -> DataFrame:
+        """Stored readings, of all days or ``days`` (column ``partition_date``)."""
+        return self._store().readings(days)
 
     def rollups(self) -> DataFrame:
         """Stored rollups of all five grains."""
@@ -101,13 +101,12 @@ def refresh(tables: FleetTables, messages: DataFrame, patches: DataFrame, as_of:
     spark, root, before = tables.spark, tables.root, tables.run()
     run = before + 1
     store = RollupStore(spark, f"{root}/store")
-    verdicts = cut(S.session_verdicts(messages))
+    verdicts = S.session_verdicts(messages, keep=LOG_COLUMNS)
     # Which rows are new is written first: once readings are stored, nothing would be.
     checked = f"{root}/checked/batch={batch_name(run)}"
     if not writers.is_committed(spark, checked):
-        heard = I.telemetry_readings(I.accepted_telemetry(verdicts))
-        kept, refused = I.pick_new_readings(heard, tables.readings().join(
-            heard.select("partition_date").distinct(), "partition_date", "left_semi"))
+        heard = cut(I.telemetry_readings(I.accepted_telemetry(verdicts)))
+        kept, refused = I.pick_new_readings(heard, tables.readings(heard.select("partition_date").distinct()))
         refused = refused.unionByName(I.gateway_quarantine(verdicts))
         writers.write_once(kept.unionByName(refused, allowMissingColumns=True), checked)
     rows = spark.read.parquet(checked)

@@ -156,7 +156,7 @@ class RollupStore:
         """Stored readings, of all days or ``days`` (column ``partition_date``); other partitions
         are not read."""
         rows = self._table(f"{self.root}/readings", schemas.READINGS).drop("batch")
-        return rows if days is None else rows.join(days, "partition_date", "left_semi")
+        return rows if days is None else _of_partitions(rows, days)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch's new readings and rebuild the buckets they fall into.
@@ -174,7 +174,7 @@ class RollupStore:
 
         stored = self._table(f"{self.root}/readings", schemas.READINGS)
         days = stored.filter(F.col("batch") == tag).select("partition_date").distinct()
-        self._write(_minutes(stored.join(days, "partition_date", "left_semi")), "Minute", tag)
+        self._write(_minutes(_of_partitions(stored, days)), "Minute", tag)
         for grain, finer in BUILT_FROM.items():
             touched = days.select(bucket_floor(F.col("partition_date").cast("timestamp"), grain).alias("bucket"))
             parts = self._newest(finer, _partitions(touched, grain, finer), within=grain)
@@ -196,7 +196,7 @@ class RollupStore:
         versions = self._table(self.table_root(grain), STORED)
         keys = ["node_id", "bucket"]
         if partitions is not None:
-            versions = versions.join(partitions, "partition_date", "left_semi")
+            versions = _of_partitions(versions, partitions)
         if within is not None:
             # Dealt by the coarser bucket, versions need no second shuffle to be put together.
             versions = versions.withColumn("whole", bucket_floor("bucket", within)).repartition("node_id", "whole")
@@ -211,6 +211,12 @@ class RollupStore:
         return reduce(DataFrame.unionByName, tables)
 
 
+def _of_partitions(rows: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Stored ``rows`` of these partitions. The few dates go to every task, whatever size Spark
+    expects them to have: otherwise it would shuffle the whole table by date to join them."""
+    return rows.join(F.broadcast(partitions), "partition_date", "left_semi")
+
+
 def _partitions(buckets: DataFrame, grain: str, finer: str) -> DataFrame:
     """Partitions of the ``finer`` table that hold parts of these buckets of ``grain``; a
     week may reach into a second month."""
